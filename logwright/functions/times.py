@@ -6,13 +6,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOCAL_OFFSET = "+08:00"
+EPOCH_DATE = F.lit("1970-01-01").cast("date")
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-MINUTE_FORMAT = "yyyyMMddHHmm"
 
 
-def to_local(ts: Column, tz: str = LOCAL_OFFSET) -> Column:
-    """Wall-clock time (timestamp_ntz) of instant ``ts`` in zone ``tz``."""
-    return F.convert_timezone(None, F.lit(tz), ts)
+def offset_seconds(offset: str) -> int:
+    """Seconds east of UTC of a fixed offset such as ``+08:00`` or ``-0530``."""
+    sign = -1 if offset.startswith("-") else 1
+    digits = offset.lstrip("+-").replace(":", "")
+    return sign * (int(digits[:2]) * 3600 + int(digits[2:4] or 0) * 60)
+
+
+def _local_parts(ts: Column, tz: str):
+    """(date, second of day) of instant ``ts`` at the fixed offset ``tz``.
+
+    Pure epoch arithmetic on zone-free types: any step through the session
+    zone (``date_format`` on a timestamp, ``convert_timezone``) would shift
+    instants that fall into that zone's daylight-saving gap.
+    """
+    secs = F.unix_seconds(ts) + F.lit(offset_seconds(tz))
+    day = F.date_add(EPOCH_DATE, F.floor(secs / F.lit(86400)).cast("int"))
+    return day, F.pmod(secs, F.lit(86400))
+
+
+def local_minute_text(ts: Column, tz: str = LOCAL_OFFSET) -> Column:
+    """``yyyyMMddHHmm`` of instant ``ts`` at offset ``tz``; null for null."""
+    day, sod = _local_parts(ts, tz)
+    text = F.format_string(
+        "%04d%02d%02d%02d%02d",
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(sod / F.lit(3600)).cast("int"), F.floor(F.pmod(sod, F.lit(3600)) / F.lit(60)).cast("int"),
+    )
+    return F.when(ts.isNotNull(), text)
+
+
+def local_day_text(ts: Column, tz: str = LOCAL_OFFSET) -> Column:
+    """``yyyyMMdd`` of instant ``ts`` at offset ``tz``; null for null."""
+    day, _ = _local_parts(ts, tz)
+    text = F.format_string("%04d%02d%02d", F.year(day), F.month(day), F.dayofmonth(day))
+    return F.when(ts.isNotNull(), text)
 
 
 def log_time_instant(bracketed: Column) -> Column:
@@ -23,7 +55,7 @@ def log_time_instant(bracketed: Column) -> Column:
 
 def log_time_minute(bracketed: Column, tz: str = LOCAL_OFFSET) -> Column:
     """``yyyyMMddHHmm`` of a bracketed log time in zone ``tz``, or null."""
-    return F.date_format(to_local(log_time_instant(bracketed), tz), MINUTE_FORMAT)
+    return local_minute_text(log_time_instant(bracketed), tz)
 
 
 def local_compact_time_instant(text: Column, offset: str = "+0800") -> Column:

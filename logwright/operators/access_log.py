@@ -26,6 +26,8 @@ ACCESS_LINE_PATTERN = (
     r'(\S+) "([^"]*)" "([^"]*)" (\S+) (\S+) (\S+) (\S+)\z'
 )
 
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
 PARSED_COLUMNS = [
     "ip", "time", "method", "url", "protocol", "status", "bytes_sent", "referer", "ua",
 ]
@@ -61,7 +63,7 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
         F.get(request, 1).alias("url"),
         F.get(request, 2).alias("protocol"),
         F.get(plain, 1).cast("int").alias("status"),
-        F.get(plain, 2).try_cast("bigint").alias("bytes_sent"),
+        F.when(F.get(plain, 2).rlike(INTEGER_TEXT), F.get(plain, 2).try_cast("bigint")).alias("bytes_sent"),
         F.get(quoted, 1).alias("referer"),
         F.get(quoted, 2).alias("ua"),
         *keep,

@@ -17,7 +17,7 @@ from logwright.functions.orders import (
     is_valid_order,
     order_struct,
 )
-from logwright.functions.times import local_compact_time_instant, to_local
+from logwright.functions.times import local_compact_time_instant, local_day_text
 
 ORDER_POSITION = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -96,7 +96,7 @@ def hourly_totals(orders: DataFrame) -> DataFrame:
 def arrival_lateness(orders: DataFrame, offset: str = "+08:00") -> DataFrame:
     """Per order day: messages, messages that arrived on a later local day,
     and the largest arrival delay in whole seconds (floor)."""
-    arrival_day = F.date_format(to_local(F.col("kafka_ts"), offset), "yyyyMMdd")
+    arrival_day = local_day_text(F.col("kafka_ts"), offset)
     ordered_at = local_compact_time_instant(F.col("time"), offset.replace(":", ""))
     delay_us = F.unix_micros(F.col("kafka_ts")) - F.unix_micros(ordered_at)
     delay = F.floor(delay_us / F.lit(1_000_000)).cast("bigint")

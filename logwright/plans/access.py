@@ -25,6 +25,15 @@ from logwright.operators.geo import UNKNOWN_LOCATION, geolocate
 from logwright.operators.topk import top_k_per_group
 from logwright.operators.visits import with_row_key
 from logwright.plans.common import latest_file_day, share, table
+from logwright.plans.sql_common import (
+    ACCESS_HITS_CTE,
+    ACCESS_LOCATED_CTE,
+    ACCESS_PATTERN_SQL,
+    LATEST_DAY_SQL,
+    crc32_sql,
+    ip_number_sql,
+    region_sql,
+)
 
 ENRICH_COLUMNS = [
     "ip", "format_time", "method", "url", "protocol", "status", "bytes_sent", "referer", "ua",
@@ -233,3 +242,126 @@ def approx_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_quantiles(
         _hits(spark, data_dir), ["file_day"], "bytes_sent", [0.5, 0.9, 0.99], ["p50", "p90", "p99"]
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ACCESS_LOG_ENRICH_SQL = f"""
+WITH {ACCESS_LOCATED_CTE}
+SELECT ip, format_time, method, url, protocol, status, bytes_sent, referer, ua, country, province, city,
+       browser_name, browser_version, os_name, os_version, file_day
+FROM access_located
+"""
+
+ACCESS_LOG_REJECTS_SQL = f"""
+SELECT value, file_day FROM access_lines WHERE NOT regexp_full_match(value, '{ACCESS_PATTERN_SQL}')
+"""
+
+_GC, _GP, _GY = region_sql("g.ip", "g.location")
+
+CLIENT_GEOLOCATION_SQL = f"""
+WITH ips AS (
+  SELECT DISTINCT split_part(value, ' ', 1) AS ip FROM access_lines WHERE split_part(value, ' ', 1) <> ''
+), looked_up AS (
+  SELECT i.ip, {ip_number_sql('i.ip')} AS num,
+         CASE WHEN r.begin_ip IS NULL THEN '未知国家' ELSE r.location END AS location,
+         CASE WHEN r.begin_ip IS NULL THEN '未知地区' ELSE r.area END AS area
+  FROM ips i LEFT JOIN ip_ranges r ON {ip_number_sql('i.ip')} BETWEEN r.begin_ip AND r.end_ip
+)
+SELECT ip, num, location, area, {_GC} AS country, {_GP} AS province, {_GY} AS city FROM looked_up g
+"""
+
+UNKNOWN_LOCATION_SHARE_SQL = f"""
+WITH {ACCESS_LOCATED_CTE}
+SELECT file_day, count(*) AS hits, count(*) FILTER (WHERE location = '未知国家') AS unlocated_hits,
+       (count(*) FILTER (WHERE location = '未知国家'))::DOUBLE / count(*) AS unlocated_share
+FROM access_located GROUP BY file_day
+"""
+
+REFERER_HOST_COUNTS_SQL = f"""
+WITH {ACCESS_HITS_CTE}
+SELECT CASE WHEN strpos(referer, '://') > 0 THEN
+         translate(regexp_extract(referer, '://([^/?#:]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+       END AS host, count(*) AS hits
+FROM access_hits GROUP BY 1
+"""
+
+TOP_URLS_DAILY_SQL = f"""
+WITH {ACCESS_HITS_CTE}, counts AS (
+  SELECT file_day, url, count(*) AS hits FROM access_hits WHERE url IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY file_day ORDER BY hits DESC, url) AS INTEGER) AS rank FROM counts
+)
+SELECT file_day, rank, url, hits FROM ranked WHERE rank <= 10
+"""
+
+HOT_CLIENT_REPORT_SQL = f"""
+WITH {ACCESS_HITS_CTE}, counts AS (
+  SELECT file_day, ip, count(*) AS hits, count(*) FILTER (WHERE browser_name = 'Robot') AS robot_hits
+  FROM access_hits GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY file_day ORDER BY hits DESC, ip) AS INTEGER) AS rank FROM counts
+)
+SELECT file_day, rank, ip, hits, robot_hits FROM ranked WHERE rank <= 10
+"""
+
+ERROR_RATE_PER_MINUTE_SQL = f"""
+WITH {ACCESS_HITS_CTE}
+SELECT format_time AS minute, count(*) AS hits, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS error_hits,
+       (count(*) FILTER (WHERE status BETWEEN 500 AND 599))::DOUBLE / count(*) AS error_rate
+FROM access_hits WHERE format_time IS NOT NULL GROUP BY 1
+"""
+
+STATUS_COUNTS_DAILY_SQL = f"""
+WITH {ACCESS_HITS_CTE}
+SELECT file_day, status, count(*) AS hits FROM access_hits GROUP BY ALL
+"""
+
+BYTES_BY_REGION_DAILY_SQL = f"""
+WITH {ACCESS_LOCATED_CTE}
+SELECT file_day, country, province, count(*) AS hits, CAST(coalesce(sum(bytes_sent), 0) AS BIGINT) AS bytes
+FROM access_located GROUP BY ALL
+"""
+
+TRAFFIC_PER_MINUTE_SQL = f"""
+WITH {ACCESS_HITS_CTE}
+SELECT format_time AS minute, count(*) AS hits FROM access_hits GROUP BY 1
+"""
+
+ROBOT_TRAFFIC_SHARE_SQL = f"""
+WITH {ACCESS_HITS_CTE}
+SELECT file_day, count(*) AS hits, count(*) FILTER (WHERE browser_name = 'Robot') AS robot_hits,
+       (count(*) FILTER (WHERE browser_name = 'Robot'))::DOUBLE / count(*) AS robot_share
+FROM access_hits GROUP BY file_day
+"""
+
+DAILY_UNIQUE_VISITORS_SQL = f"""
+WITH {ACCESS_HITS_CTE}
+SELECT file_day, count(DISTINCT ip) AS visitors FROM access_hits GROUP BY file_day
+"""
+
+HITS_VERSUS_VISITS_SQL = f"""
+WITH {ACCESS_HITS_CTE}, v AS (
+  SELECT file_day, count(*) AS n FROM access_hits GROUP BY file_day, referer, url, ip, ua
+)
+SELECT file_day, CAST(sum(n) AS BIGINT) AS hits, count(*) AS visits, sum(n)::DOUBLE / count(*) AS repeat_ratio
+FROM v GROUP BY file_day
+"""
+
+LATE_LINE_COUNTS_SQL = f"""
+WITH {ACCESS_HITS_CTE}
+SELECT file_day, count(*) AS hits,
+       count(*) FILTER (WHERE substr(format_time, 1, 8) <> file_day) AS late_hits,
+       count(*) FILTER (WHERE format_time IS NULL) AS unread_hits
+FROM access_hits GROUP BY file_day
+"""
+
+ROWKEY_COLLISIONS_SQL = f"""
+WITH {ACCESS_HITS_CTE}, v AS (
+  SELECT DISTINCT referer, url, ip, ua FROM access_hits WHERE file_day = {LATEST_DAY_SQL}
+), k AS (
+  SELECT {LATEST_DAY_SQL} || '_' || CAST({crc32_sql("coalesce(referer, 'null') || coalesce(url, 'null') || coalesce(ip, 'null') || coalesce(ua, 'null')")} AS VARCHAR) AS rowkey
+  FROM v
+)
+SELECT rowkey, count(*) AS n_visits FROM k GROUP BY rowkey HAVING count(*) >= 2
+"""

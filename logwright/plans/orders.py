@@ -20,6 +20,7 @@ from logwright.operators.orders import (
 )
 from logwright.operators.topk import top_k
 from logwright.plans.common import share, table
+from logwright.plans.sql_common import ORDERS_CTE
 from logwright.sources.kv import publish_counters
 
 COUNT_PREFIX = "order_count-"
@@ -118,3 +119,91 @@ def approx_course_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct paying users per course."""
     buyers = _orders(spark, data_dir).where(F.col("paid") & F.col("userid").isNotNull())
     return approx.approx_distinct(buyers, ["courseid"], "userid", "buyers_est")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ORDER_DAILY_TOTALS_SQL = f"""
+WITH {ORDERS_CTE}
+SELECT day, count(*) FILTER (WHERE paid) AS paid_orders, CAST(coalesce(sum(amount), 0) AS BIGINT) AS paid_amount
+FROM valid_orders GROUP BY day
+"""
+
+ORDER_MESSAGE_REJECTS_SQL = f"""
+WITH {ORDERS_CTE}
+SELECT topic, kafka_partition, kafka_offset, value FROM order_all WHERE NOT is_valid
+"""
+
+COURSE_PAID_TOTALS_SQL = f"""
+WITH {ORDERS_CTE}
+SELECT courseid, count(*) AS orders, count(*) FILTER (WHERE paid) AS paid_orders,
+       CAST(coalesce(sum(amount), 0) AS BIGINT) AS paid_amount
+FROM valid_orders GROUP BY courseid
+"""
+
+USER_PAID_TOTALS_SQL = f"""
+WITH {ORDERS_CTE}
+SELECT userid, count(*) AS orders, count(*) FILTER (WHERE paid) AS paid_orders,
+       CAST(coalesce(sum(amount), 0) AS BIGINT) AS paid_amount,
+       min(day) FILTER (WHERE paid) AS first_day, max(day) FILTER (WHERE paid) AS last_day
+FROM valid_orders GROUP BY userid
+"""
+
+TOP_COURSES_BY_REVENUE_SQL = f"""
+WITH {ORDERS_CTE}, c AS (
+  SELECT courseid, count(*) FILTER (WHERE paid) AS paid_orders, CAST(coalesce(sum(amount), 0) AS BIGINT) AS paid_amount
+  FROM valid_orders WHERE courseid IS NOT NULL GROUP BY courseid
+)
+SELECT CAST(row_number() OVER (ORDER BY paid_amount DESC, paid_orders DESC, courseid) AS INTEGER) AS rank,
+       courseid, paid_orders, paid_amount
+FROM c ORDER BY paid_amount DESC, paid_orders DESC, courseid LIMIT 10
+"""
+
+ORDER_DISTINCT_DAILY_TOTALS_SQL = f"""
+WITH {ORDERS_CTE}, firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY orderid ORDER BY topic, kafka_partition, kafka_offset) AS k
+    FROM valid_orders WHERE orderid IS NOT NULL
+  ) WHERE k = 1
+), counted AS (
+  SELECT day, paid, amount FROM firsts
+  UNION ALL SELECT day, paid, amount FROM valid_orders WHERE orderid IS NULL
+)
+SELECT day, count(*) FILTER (WHERE paid) AS paid_orders, CAST(coalesce(sum(amount), 0) AS BIGINT) AS paid_amount
+FROM counted GROUP BY day
+"""
+
+ORDER_HOURLY_TOTALS_SQL = f"""
+WITH {ORDERS_CTE}
+SELECT CASE WHEN length(time) >= 10 THEN substr(time, 1, 10) END AS hour, count(*) AS orders,
+       count(*) FILTER (WHERE paid) AS paid_orders, CAST(coalesce(sum(amount), 0) AS BIGINT) AS paid_amount
+FROM valid_orders GROUP BY 1
+"""
+
+ORDER_ARRIVAL_LATENESS_SQL = f"""
+WITH {ORDERS_CTE}, t AS (
+  SELECT day,
+    strftime(make_timestamp(epoch_us(kafka_ts) + 28800000000), '%Y%m%d') AS arrival_day,
+    CAST(floor((epoch_us(kafka_ts) - (epoch_us(try_strptime(time, '%Y%m%d%H%M%S')::TIMESTAMP) - 28800000000)) / 1000000) AS BIGINT) AS delay
+  FROM valid_orders
+)
+SELECT day, count(*) AS messages, count(*) FILTER (WHERE arrival_day > day) AS late_messages,
+       max(delay) AS max_delay_seconds
+FROM t GROUP BY day
+"""
+
+DAILY_PAID_CONVERSION_SQL = f"""
+WITH {ORDERS_CTE}
+SELECT day, count(*) AS orders, count(*) FILTER (WHERE paid) AS paid_orders,
+       (count(*) FILTER (WHERE paid))::DOUBLE / count(*) AS conversion
+FROM valid_orders GROUP BY day
+"""
+
+ORDER_COUNTER_PUBLISH_SQL = f"""
+WITH {ORDERS_CTE}, d AS (
+  SELECT day, count(*) FILTER (WHERE paid) AS paid_orders, CAST(coalesce(sum(amount), 0) AS BIGINT) AS paid_amount
+  FROM valid_orders GROUP BY day
+)
+SELECT '{COUNT_PREFIX}' || day AS key, paid_orders AS value FROM d
+UNION ALL SELECT '{FEE_PREFIX}' || day, paid_amount FROM d
+"""

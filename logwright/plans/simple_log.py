@@ -12,12 +12,12 @@ from logwright.operators.simple_log import (
     clean_simple_log,
     locate_simple_log,
     page_views,
-    parse_simple_log,
     simple_log_rejects as rejects_of,
     valid_simple_log,
     with_page_id,
 )
 from logwright.plans.common import table
+from logwright.plans.sql_common import SIMPLE_LOCATED_CTE, SIMPLE_VALID_CTE, ip_number_sql, page_id_sql
 from logwright.sources.text import read_lines, write_tsv
 
 
@@ -78,3 +78,38 @@ def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = with_page_id(valid_simple_log(table(spark, data_dir, "simple_lines")))
     total = pages.count()
     return approx.heavy_hitters(pages, "page_id", total).select("page_id", "est_cnt")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PAGE_VIEW_COUNTS_SQL = f"""
+WITH {SIMPLE_VALID_CTE}
+SELECT {page_id_sql('url')} AS page_id, count(*) AS cnt FROM simple_valid GROUP BY 1
+"""
+
+SIMPLE_LOG_CLEAN_SQL = f"""
+WITH {SIMPLE_LOCATED_CTE}
+SELECT ip, url, coalesce(country, '-') AS country, coalesce(province, '-') AS province,
+       coalesce(city, '-') AS city, CASE WHEN page_id = '' THEN '-' ELSE page_id END AS page_id
+FROM simple_located
+"""
+
+SIMPLE_LOG_REJECTS_SQL = f"""
+WITH simple_tokens AS (
+  SELECT value, regexp_full_match(value, '\\s*') AS blank,
+         CASE WHEN rtrim(value, ' ') = '' AND value <> '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS toks
+  FROM simple_lines
+)
+SELECT value FROM simple_tokens WHERE NOT blank AND (len(toks) < 3 OR toks[1] = '')
+"""
+
+CLIENT_ADDRESS_NUMBERS_SQL = f"""
+WITH {SIMPLE_VALID_CTE}
+SELECT DISTINCT ip, {ip_number_sql('ip')} AS num FROM simple_valid WHERE ip IS NOT NULL
+"""
+
+PAGE_VIEWS_BY_REGION_SQL = f"""
+WITH {SIMPLE_LOCATED_CTE}
+SELECT country, province, page_id, count(*) AS cnt FROM simple_located GROUP BY ALL
+"""

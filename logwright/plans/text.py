@@ -12,6 +12,7 @@ from logwright.operators import approx
 from logwright.operators.text import count_matching_lines, filter_lines, tokenize, word_count
 from logwright.operators.topk import top_k
 from logwright.plans.common import table
+from logwright.plans.sql_common import TEXT_TOKENS_CTE
 from logwright.sources.text import write_tsv
 
 
@@ -54,3 +55,25 @@ def lines_containing(spark: SparkSession, data_dir: str, needle: str = "a") -> D
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct tokens."""
     return approx.approx_distinct(tokenize(table(spark, data_dir, "text_lines")), [], "word", "distinct_words_est")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+WORD_COUNT_SQL = f"""
+WITH {TEXT_TOKENS_CTE}
+SELECT word, count(*) AS cnt FROM text_tokens GROUP BY word
+"""
+
+TOP_WORDS_SQL = f"""
+WITH {TEXT_TOKENS_CTE}, counts AS (SELECT word, count(*) AS cnt FROM text_tokens GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+FROM counts ORDER BY cnt DESC, word LIMIT 20
+"""
+
+LINE_MATCH_COUNTS_SQL = """
+SELECT 'a' AS needle, count(*) FILTER (WHERE contains(value, 'a')) AS cnt FROM text_lines
+UNION ALL
+SELECT 'b', count(*) FILTER (WHERE contains(value, 'b')) FROM text_lines
+"""
+
+LINES_CONTAINING_SQL = "SELECT value FROM text_lines WHERE contains(value, 'a')"

@@ -35,6 +35,7 @@ from logwright.operators.visits import (
 from logwright.plans.common import delete_own_folder, latest_file_day, path_exists, table
 from logwright.sources.daytable import read_day, read_days, write_day, write_days, write_empty_days
 from logwright.sources.text import tsv_line
+from logwright.plans.sql_common import DAY_VISITS_CTE, LATEST_DAY_VISITS_CTE, page_id_sql
 
 # ----------------------------------------------------------------- loading
 
@@ -330,3 +331,94 @@ def os_share_report(spark: SparkSession, data_dir: str, day: str | None = None)
     """Visits per operating system on one loaded day, with shares."""
     root, day = _loaded_day(spark, data_dir, day)
     return os_share(read_day(spark, root, day, ["os_name"]))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_VISIT_SELECT = (
+    "rowkey, ip, country, province, city, format_time, method, url, protocol, status, bytes_sent, "
+    "referer, browser_name, browser_version, os_name, os_version, day"
+)
+
+ACCESS_DAY_LOAD_SQL = f"WITH {LATEST_DAY_VISITS_CTE} SELECT {_VISIT_SELECT} FROM all_visits"
+
+MULTI_DAY_BACKFILL_SQL = f"WITH {DAY_VISITS_CTE} SELECT {_VISIT_SELECT} FROM all_visits"
+
+REGION_VISITS_ALL_DAYS_SQL = f"""
+WITH {DAY_VISITS_CTE} SELECT day, country, province, count(*) AS cnt FROM all_visits GROUP BY ALL
+"""
+
+BROWSER_DAILY_COUNTS_SQL = f"""
+WITH {DAY_VISITS_CTE} SELECT day, browser_name, count(*) AS cnt FROM all_visits GROUP BY ALL
+"""
+
+TOP_REGIONS_REPORT_SQL = f"""
+WITH {LATEST_DAY_VISITS_CTE}, c AS (SELECT country, province, count(*) AS cnt FROM all_visits GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, country NULLS LAST, province NULLS LAST) AS INTEGER) AS rank,
+       country, province, cnt
+FROM c ORDER BY cnt DESC, country NULLS LAST, province NULLS LAST LIMIT 10
+"""
+
+TOP_BROWSERS_REPORT_SQL = f"""
+WITH {LATEST_DAY_VISITS_CTE}, c AS (SELECT browser_name, count(*) AS cnt FROM all_visits GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, browser_name) AS INTEGER) AS rank, browser_name, cnt
+FROM c ORDER BY cnt DESC, browser_name LIMIT 10
+"""
+
+REGION_VISIT_COUNTS_SQL = f"""
+WITH {LATEST_DAY_VISITS_CTE} SELECT country, province, count(*) AS cnt FROM all_visits GROUP BY ALL
+"""
+
+DAY_TABLE_PREVIEW_SQL = f"""
+WITH {LATEST_DAY_VISITS_CTE}
+SELECT {_VISIT_SELECT} FROM all_visits
+ORDER BY rowkey, ip NULLS FIRST, country NULLS FIRST, province NULLS FIRST, city NULLS FIRST,
+         format_time NULLS FIRST, method NULLS FIRST, url NULLS FIRST, protocol NULLS FIRST, status NULLS FIRST,
+         bytes_sent NULLS FIRST, referer NULLS FIRST, browser_name NULLS FIRST, browser_version NULLS FIRST,
+         os_name NULLS FIRST, os_version NULLS FIRST
+LIMIT 5
+"""
+
+_FIELDS = [
+    "ip", "country", "province", "city", "format_time", "method", "url", "protocol", "status",
+    "bytes_sent", "referer", "browser_name", "browser_version", "os_name", "os_version",
+]
+
+_FIRST_PER_ROWKEY = f"""
+WITH {LATEST_DAY_VISITS_CTE}, keyed AS (
+  SELECT *, row_number() OVER (PARTITION BY rowkey ORDER BY format_time DESC NULLS LAST, ip DESC NULLS LAST,
+         country DESC NULLS LAST, province DESC NULLS LAST, city DESC NULLS LAST, method DESC NULLS LAST,
+         url DESC NULLS LAST, protocol DESC NULLS LAST, CAST(status AS VARCHAR) DESC NULLS LAST,
+         CAST(bytes_sent AS VARCHAR) DESC NULLS LAST, referer DESC NULLS LAST) AS k
+  FROM all_visits
+), one AS (SELECT * FROM keyed WHERE k = 1)
+"""
+
+DAY_TABLE_TO_CELLS_SQL = _FIRST_PER_ROWKEY + " UNION ALL ".join(
+    f"SELECT rowkey, 'data_cf' AS family, '{f}' AS qualifier, CAST({f} AS VARCHAR) AS value FROM one WHERE {f} IS NOT NULL"
+    for f in _FIELDS
+)
+
+CELLS_TO_DAY_TABLE_SQL = _FIRST_PER_ROWKEY + "SELECT rowkey, country, province, browser_name FROM one"
+
+DAY_TABLE_TSV_EXPORT_SQL = f"""
+WITH {LATEST_DAY_VISITS_CTE}
+SELECT concat_ws(chr(9), {", ".join(f"coalesce(CAST({c} AS VARCHAR), 'null')" for c in ["rowkey"] + _FIELDS)}) AS line
+FROM all_visits
+"""
+
+TOP_PAGES_PER_PROVINCE_SQL = f"""
+WITH {LATEST_DAY_VISITS_CTE}, p AS (
+  SELECT province, {page_id_sql('url')} AS page_id FROM all_visits
+), c AS (
+  SELECT province, page_id, count(*) AS cnt FROM p WHERE page_id <> '' GROUP BY ALL
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY province ORDER BY cnt DESC, page_id) AS INTEGER) AS rank FROM c
+)
+SELECT province, rank, page_id, cnt FROM r WHERE rank <= 3
+"""
+
+OS_SHARE_REPORT_SQL = f"""
+WITH {LATEST_DAY_VISITS_CTE}, c AS (SELECT os_name, count(*) AS cnt FROM all_visits GROUP BY ALL)
+SELECT os_name, cnt, cnt::DOUBLE / sum(cnt) OVER () AS share FROM c
+"""
