@@ -4,11 +4,8 @@ A line is readable when it fully matches ``ACCESS_LINE_PATTERN``. The host
 (group 8) stands before the referer. The request (group 5) splits on spaces
 into method, URL and protocol, missing parts null.
 
-Extraction evaluates the pattern three times per readable line instead of
-once per field: one test, and two ``regexp_replace`` calls that render chosen
-groups joined by a character those groups cannot contain (a space for the
-non-space groups with the bracketed time last, a double quote for the three
-quoted groups), then ``split``.
+The pattern is evaluated once per line, to decide readability; the fields of
+a readable line are then cut out by a left-to-right scan (see ``_fields``).
 """
 
 from __future__ import annotations
@@ -17,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.regions import region
-from logwright.functions.times import log_time_minute
+from logwright.functions.times import local_minute_text, log_time_instant
 from logwright.functions.useragent import browser_name, browser_version, os_name, os_version
 from logwright.operators.geo import geolocate
 
@@ -48,24 +45,64 @@ def is_access_line(value) -> F.Column:
     return F.coalesce(value.rlike(ACCESS_LINE_PATTERN), F.lit(False))
 
 
+def _positions(df: DataFrame, value_col: str) -> DataFrame:
+    r"""Add the 1-based delimiter positions of a line matching ``ACCESS_LINE_PATTERN``.
+
+    For a matching line each group ends at the first delimiter after it:
+    ``\S+`` groups hold no space, quoted groups no double quote and the time
+    no ``]``, and fields are separated by single spaces. A left-to-right scan
+    therefore finds the same groups as the pattern, with a few ``locate``
+    calls. Each position is its own column so that the optimizer computes it
+    once instead of inlining the chain into every field.
+    """
+    value = F.col(value_col)
+
+    def loc(ch, start):
+        return F.call_function("locate", F.lit(ch), value, start)
+
+    return (
+        df.withColumn("_ip_end", F.instr(value, " "))
+        .withColumn("_time_start", loc(" ", loc(" ", F.col("_ip_end") + 1) + 1) + 1)
+        .withColumn("_time_end", loc("]", F.col("_time_start")) + 1)
+        .withColumn("_request_end", loc('"', F.col("_time_end") + 2))
+        .withColumn("_bytes_end", loc(" ", F.col("_request_end") + 6))
+        .withColumn("_host_end", loc('"', F.col("_bytes_end") + 2))
+        .withColumn("_referer_end", loc('"', F.col("_host_end") + 3))
+        .withColumn("_ua_start", loc(" ", F.col("_referer_end") + 2) + 2)
+        .withColumn("_ua_end", loc('"', F.col("_ua_start")))
+    )
+
+
 def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Readable lines only, with the parsed fields and every other input column
     (``file_day``...) kept; ``value`` itself is dropped."""
     value = F.col(value_col)
-    plain = F.split(F.regexp_replace(value, ACCESS_LINE_PATTERN, "$1 $6 $7 $4"), " ", 4)
-    quoted = F.split(F.regexp_replace(value, ACCESS_LINE_PATTERN, '$5"$9"$11'), '"', -1)
-    request = F.split(F.get(quoted, 0), " ", -1)
     keep = [c for c in lines.columns if c != value_col]
-    return lines.where(is_access_line(value)).select(
-        F.get(plain, 0).alias("ip"),
-        F.get(plain, 3).alias("time"),
-        F.get(request, 0).alias("method"),
-        F.get(request, 1).alias("url"),
-        F.get(request, 2).alias("protocol"),
-        F.get(plain, 1).cast("int").alias("status"),
-        F.when(F.get(plain, 2).rlike(INTEGER_TEXT), F.get(plain, 2).try_cast("bigint")).alias("bytes_sent"),
-        F.get(quoted, 1).alias("referer"),
-        F.get(quoted, 2).alias("ua"),
+
+    def cut(start, end):
+        return value.substr(start, end - start)
+
+    pos = _positions(lines.where(is_access_line(value)), value_col)
+    fields = pos.select(
+        cut(F.lit(1), F.col("_ip_end")).alias("ip"),
+        cut(F.col("_time_start"), F.col("_time_end")).alias("time"),
+        F.split(cut(F.col("_time_end") + 2, F.col("_request_end")), " ", -1).alias("_request"),
+        value.substr(F.col("_request_end") + 2, F.lit(3)).cast("int").alias("status"),
+        cut(F.col("_request_end") + 6, F.col("_bytes_end")).alias("_bytes"),
+        cut(F.col("_host_end") + 3, F.col("_referer_end")).alias("referer"),
+        cut(F.col("_ua_start"), F.col("_ua_end")).alias("ua"),
+        *keep,
+    )
+    return fields.select(
+        "ip",
+        "time",
+        F.get("_request", 0).alias("method"),
+        F.get("_request", 1).alias("url"),
+        F.get("_request", 2).alias("protocol"),
+        "status",
+        F.when(F.col("_bytes").rlike(INTEGER_TEXT), F.col("_bytes").try_cast("bigint")).alias("bytes_sent"),
+        "referer",
+        "ua",
         *keep,
     )
 
@@ -86,7 +123,10 @@ def with_agent_fields(df: DataFrame, ua_col: str = "ua") -> DataFrame:
 
 
 def with_local_minute(df: DataFrame, time_col: str = "time") -> DataFrame:
-    return df.withColumn("format_time", log_time_minute(F.col(time_col)))
+    """Add ``format_time``; the parsed instant is a column of its own so the
+    date parser runs once per line."""
+    staged = df.withColumn("_instant", log_time_instant(F.col(time_col)))
+    return staged.withColumn("format_time", local_minute_text(F.col("_instant"))).drop("_instant")
 
 
 def enrich_parsed(parsed: DataFrame, ranges: DataFrame, *, check_ranges: bool = True) -> DataFrame:

@@ -123,8 +123,58 @@ def range_problems(ranges: DataFrame, bits: int = config.RANGE_BUCKET_BITS) -> D
 def assert_disjoint(ranges: DataFrame) -> None:
     """Raise ValueError when two ranges share an address (a lookup would
     multiply rows). Runs one small job over the dimension table."""
-    if not overlapping_pairs(ranges).isEmpty():
+    _checked_stats(ranges, config.RANGE_BUCKET_BITS)
+
+
+# Validation results per range table: (plan hash, files with size and mtime).
+_VALIDATED: dict[tuple, int] = {}
+
+
+def _input_signature(df: DataFrame):
+    """Identity of a file-based table's content, or None when it has no files."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        sig.append((f, st.getLen(), st.getModificationTime()))
+    return (df.semanticHash(), tuple(sig))
+
+
+def _checked_stats(ranges: DataFrame, bits: int) -> int:
+    """Check that ``ranges`` is disjoint and return its bucket row count.
+
+    Both come from one job. The answer is remembered for a file-based table
+    whose files are unchanged, so repeated lookups in one session validate a
+    static dimension table once.
+    """
+    sig = _input_signature(ranges)
+    key = (sig, bits) if sig is not None else None
+    if key is not None and key in _VALIDATED:
+        return _VALIDATED[key]
+    valid = ranges.where(F.col("begin_ip") <= F.col("end_ip"))
+    span = (
+        F.shiftright(F.least(F.col("end_ip"), F.lit(MAX_IPV4)), bits)
+        - F.shiftright(F.greatest(F.col("begin_ip"), F.lit(0)), bits)
+        + 1
+    )
+    spans = valid.select(F.lit("buckets").alias("what"), F.greatest(span, F.lit(0)).alias("n"))
+    overlaps = overlapping_pairs(ranges, bits).select(F.lit("overlaps").alias("what"), F.lit(1).cast("bigint").alias("n"))
+    totals = {
+        r["what"]: r["n"]
+        for r in spans.unionByName(overlaps).groupBy("what").agg(F.sum("n").alias("n")).collect()
+    }
+    if totals.get("overlaps"):
         raise ValueError("ip range table has overlapping ranges; run range_problems() for details")
+    n = int(totals.get("buckets") or 0)
+    if key is not None:
+        _VALIDATED[key] = n
+    return n
 
 
 def lookup_table(ranges: DataFrame) -> DataFrame:
@@ -148,9 +198,10 @@ def geolocate(
     """
     ranges = lookup_table(ranges)
     if check:
-        assert_disjoint(ranges)
+        n_dim = _checked_stats(ranges, bits)
+    else:
+        n_dim = range_buckets(ranges, bits).count()
     dim = range_buckets(ranges, bits)
-    n_dim = dim.count()
     if n_dim <= broadcast_max_rows:
         return _attach(df, F.broadcast(dim), ip_col, bits)
     # Large range table: look up each distinct address once (a shuffle of

@@ -30,6 +30,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer splits.
+
+    A small input stored as one Parquet row group is read by a single task;
+    the per-line work downstream (regex parsing, lookups) would then run on
+    one core. Large inputs have far more splits than cores and are returned
+    unchanged, so no shuffle is added at scale. ``repartition(n)`` is not
+    coalesced again by adaptive execution.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read input table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if spread_small and name != "ip_ranges" else df
