@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwright.functions import on_columns
 from logwright.functions.regions import region
 from logwright.functions.times import local_minute_text, log_time_instant
 from logwright.functions.useragent import browser_name, browser_version, os_name, os_version
@@ -60,17 +61,20 @@ def _positions(df: DataFrame, value_col: str) -> DataFrame:
     def loc(ch, start):
         return F.call_function("locate", F.lit(ch), value, start)
 
-    return (
-        df.withColumn("_ip_end", F.instr(value, " "))
-        .withColumn("_time_start", loc(" ", loc(" ", F.col("_ip_end") + 1) + 1) + 1)
-        .withColumn("_time_end", loc("]", F.col("_time_start")) + 1)
-        .withColumn("_request_end", loc('"', F.col("_time_end") + 2))
-        .withColumn("_bytes_end", loc(" ", F.col("_request_end") + 6))
-        .withColumn("_host_end", loc('"', F.col("_bytes_end") + 2))
-        .withColumn("_referer_end", loc('"', F.col("_host_end") + 3))
-        .withColumn("_ua_start", loc(" ", F.col("_referer_end") + 2) + 2)
-        .withColumn("_ua_end", loc('"', F.col("_ua_start")))
+    ip_end = F.instr(value, " ")
+    time_start = loc(" ", loc(" ", ip_end + 1) + 1) + 1
+    first = df.select("*", ip_end.alias("_ip_end"), time_start.alias("_time_start"))
+    time_end = loc("]", F.col("_time_start")) + 1
+    request_end = loc('"', time_end + 2)
+    second = first.select("*", time_end.alias("_time_end"), request_end.alias("_request_end"))
+    bytes_end = loc(" ", F.col("_request_end") + 6)
+    host_end = loc('"', bytes_end + 2)
+    referer_end = loc('"', host_end + 3)
+    third = second.select(
+        "*", bytes_end.alias("_bytes_end"), host_end.alias("_host_end"), referer_end.alias("_referer_end")
     )
+    ua_start = loc(" ", F.col("_referer_end") + 2) + 2
+    return third.select("*", ua_start.alias("_ua_start"), loc('"', ua_start).alias("_ua_end"))
 
 
 def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -113,28 +117,30 @@ def access_log_rejects(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def with_agent_fields(df: DataFrame, ua_col: str = "ua") -> DataFrame:
-    ua = F.col(ua_col)
-    return (
-        df.withColumn("browser_name", browser_name(ua))
-        .withColumn("os_name", os_name(ua))
-        .withColumn("browser_version", browser_version(ua, F.col("browser_name")))
-        .withColumn("os_version", os_version(ua, F.col("os_name")))
+    names = df.withColumns(
+        {"browser_name": on_columns(browser_name, ua_col), "os_name": on_columns(os_name, ua_col)}
+    )
+    return names.withColumns(
+        {
+            "browser_version": on_columns(browser_version, ua_col, "browser_name"),
+            "os_version": on_columns(os_version, ua_col, "os_name"),
+        }
     )
 
 
 def with_local_minute(df: DataFrame, time_col: str = "time") -> DataFrame:
     """Add ``format_time``; the parsed instant is a column of its own so the
     date parser runs once per line."""
-    staged = df.withColumn("_instant", log_time_instant(F.col(time_col)))
-    return staged.withColumn("format_time", local_minute_text(F.col("_instant"))).drop("_instant")
+    staged = df.select("*", on_columns(log_time_instant, time_col).alias("_instant"))
+    return staged.select(*df.columns, on_columns(local_minute_text, "_instant").alias("format_time"))
 
 
 def enrich_parsed(parsed: DataFrame, ranges: DataFrame, *, check_ranges: bool = True) -> DataFrame:
     """Parsed lines with local minute, region, browser and operating system."""
     keep = [c for c in parsed.columns if c not in PARSED_COLUMNS]
     located = geolocate(parsed, ranges, "ip", check=check_ranges)
-    r = region(F.col("ip"), F.col("location"))
-    out = with_agent_fields(with_local_minute(located.withColumn("_r", r)))
+    r = on_columns(region, "ip", "location")
+    out = with_agent_fields(with_local_minute(located.select("*", r.alias("_r"))))
     return out.select(
         "ip", "format_time", "method", "url", "protocol", "status", "bytes_sent", "referer", "ua",
         F.col("_r.country").alias("country"), F.col("_r.province").alias("province"),

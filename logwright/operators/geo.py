@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwright import config
+from logwright.functions import on_columns
 from logwright.functions.ipaddr import MAX_IPV4, ip_to_number, number_to_ip
 
 UNKNOWN_LOCATION = "未知国家"
@@ -217,23 +218,20 @@ def geolocate(
 
 
 def _attach(df: DataFrame, dim: DataFrame, ip_col: str, bits: int) -> DataFrame:
-    keyed = df.withColumn("_ipnum", ip_to_number(F.col(ip_col))).withColumn(
-        "_bucket", F.shiftright(F.col("_ipnum"), bits)
-    )
+    num = on_columns(ip_to_number, ip_col)
+    keyed = df.select("*", num.alias("_ipnum")).select("*", F.shiftright("_ipnum", bits).alias("_key"))
     joined = keyed.join(
         dim,
-        (keyed["_bucket"] == dim["_bucket"])
+        (keyed["_key"] == dim["_bucket"])
         & (keyed["_ipnum"] >= dim["_begin"])
         & (keyed["_ipnum"] <= dim["_end"]),
         "left",
     )
     hit = dim["_begin"].isNotNull()
-    return (
-        joined.withColumn("location", F.when(hit, dim["_location"]).otherwise(F.lit(UNKNOWN_LOCATION)))
-        .withColumn("area", F.when(hit, dim["_area"]).otherwise(F.lit(UNKNOWN_AREA)))
-        .drop(keyed["_bucket"])
-        .drop(dim["_bucket"])
-        .drop("_ipnum", "_begin", "_end", "_location", "_area")
+    return joined.select(
+        *[keyed[c] for c in df.columns],
+        F.when(hit, dim["_location"]).otherwise(F.lit(UNKNOWN_LOCATION)).alias("location"),
+        F.when(hit, dim["_area"]).otherwise(F.lit(UNKNOWN_AREA)).alias("area"),
     )
 
 

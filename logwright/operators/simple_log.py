@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwright.functions import on_columns
 from logwright.functions.pages import page_id
 from logwright.functions.regions import region
 from logwright.functions.tokens import is_blank, space_tokens
@@ -55,7 +56,7 @@ def page_views(parsed: DataFrame) -> DataFrame:
 
 
 def with_region(df: DataFrame, ip_col: str = "ip", location_col: str = "location") -> DataFrame:
-    r = region(F.col(ip_col), F.col(location_col))
+    r = on_columns(region, ip_col, location_col)
     return df.withColumn("_r", r).select(
         "*", F.col("_r.country").alias("country"), F.col("_r.province").alias("province"),
         F.col("_r.city").alias("city"),

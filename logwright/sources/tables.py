@@ -45,7 +45,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_small: bool = True) -> DataFrame:
-    """Read input table ``name`` from ``folder`` with its declared schema."""
+# Tables whose per-row work (regex parsing, time parsing, lookups) is heavy
+# enough that spreading a single-split scan over all cores pays for a shuffle.
+HEAVY_ROW_TABLES = {"access_lines"}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_small: bool | None = None) -> DataFrame:
+    """Read input table ``name`` from ``folder`` with its declared schema.
+
+    ``spread_small`` (default: for tables with heavy per-row work) spreads a
+    scan that has fewer splits than cores; see ``spread``.
+    """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread(df) if spread_small and name != "ip_ranges" else df
+    if spread_small is None:
+        spread_small = name in HEAVY_ROW_TABLES
+    return spread(df) if spread_small else df
