@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOCAL_OFFSET = "+08:00"
-EPOCH_DATE = F.lit("1970-01-01").cast("date")
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
@@ -25,7 +24,7 @@ def _local_parts(ts: Column, tz: str):
     instants that fall into that zone's daylight-saving gap.
     """
     secs = F.unix_seconds(ts) + F.lit(offset_seconds(tz))
-    day = F.date_add(EPOCH_DATE, F.floor(secs / F.lit(86400)).cast("int"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(secs / F.lit(86400)).cast("int"))
     return day, F.pmod(secs, F.lit(86400))
 
 
