@@ -25,16 +25,27 @@ def day_path(root: str, day: str) -> str:
 
 
 def write_day(visits: DataFrame, root: str, day: str) -> None:
-    """Replace the partition of ``day`` with ``visits`` (rows of that day)."""
+    """Replace the partition of ``day`` with ``visits`` (rows of that day).
+
+    The rows are rebalanced first, so the day is written as files of the
+    adaptive advisory size rather than one file per upstream task.
+    """
     cols = [c for c in TABLE_COLUMNS if c != "day"]
-    visits.select(*cols).write.mode("overwrite").parquet(day_path(root, day))
+    visits.select(*cols).hint("rebalance").write.mode("overwrite").parquet(day_path(root, day))
 
 
 def write_days(visits: DataFrame, root: str) -> None:
     """Replace every partition present in ``visits`` in one job; other days
-    are left as they are."""
+    are left as they are.
+
+    Rows arrive hash-partitioned by visit, so every task would hold rows of
+    every day and write a small file into each. Rebalancing on ``day`` lets
+    adaptive execution give each task one day (large days split, small ones
+    merged), which bounds the file count by data size instead of tasks x days.
+    """
     (
         visits.select(*TABLE_COLUMNS)
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
