@@ -82,11 +82,9 @@ def backfill_days(
     rerun with the same ``state_path`` reloads only unfinished days. Visits
     are de-duplicated within a day, never across days. Returns the loaded days.
     """
-    per_day = lines.groupBy("file_day").agg(
-        F.count_if(is_access_line(F.col("value"))).alias("readable")
-    ).collect()  # one row per calendar day
-    readable = {r["file_day"]: r["readable"] for r in per_day}
-    for d in readable:
+    # Lines per day read only the dictionary-encoded day column, no parsing.
+    totals = {r["file_day"]: r["count"] for r in lines.groupBy("file_day").count().collect()}
+    for d in totals:
         check_day(d)
     done: set[str] = set()
     if state_path:
@@ -94,27 +92,57 @@ def backfill_days(
             done = {r[0] for r in spark.read.schema("day string").parquet(state_path).collect()}
         except AnalysisException:
             done = set()
-    pending = sorted(d for d in readable if d not in done)
+    pending = sorted(d for d in totals if d not in done)
     step = days_per_job or max(len(pending), 1)
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
         group_lines = lines.where(F.col("file_day").isin(group))
         enriched = enrich_access_log(group_lines, ranges)
         write_days(latest_visits(enriched, day_col="file_day"), root)
-        write_empty_days(spark, root, [d for d in group if readable[d] == 0])
-        if rejects_path:
-            (
-                access_log_rejects(group_lines)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_day")
-                .parquet(rejects_path)
-            )
+        unreadable = _write_rejects(spark, group_lines, rejects_path, group)
+        write_empty_days(spark, root, _days_without_readable_lines(lines, totals, unreadable, group))
         if state_path:
             spark.createDataFrame([(d,) for d in group], "day string").write.mode("append").parquet(state_path)
     return pending
 
 
+def _days_without_readable_lines(lines: DataFrame, totals, unreadable, days) -> list[str]:
+    """Days of ``days`` whose lines are all unreadable.
+
+    Candidates are days whose reject count equals their line count; they are
+    confirmed by testing readability of those days' lines only (the day filter
+    comes first, so the pattern runs on nothing else). Usually there are none.
+    """
+    candidates = [d for d in days if unreadable.get(d, 0) >= totals[d]]
+    if not candidates:
+        return []
+    day_lines = lines.where(F.col("file_day").isin(candidates))
+    readable = {r[0] for r in day_lines.where(is_access_line(F.col("value"))).select("file_day").distinct().collect()}
+    return [d for d in candidates if d not in readable]
+
+
+def _write_rejects(spark: SparkSession, lines: DataFrame, rejects_path: str | None, days) -> dict[str, int]:
+    """Write unreadable lines of ``days`` (partitioned by day) and return their
+    count per day. Without a rejects path the counts come from a pass that
+    only tests readability."""
+    rejects = access_log_rejects(lines).select("value", "file_day")
+    if not rejects_path:
+        counted = rejects.groupBy("file_day").count().collect()
+        return {r["file_day"]: r["count"] for r in counted}
+    (
+        rejects.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_day")
+        .parquet(rejects_path)
+    )
+    if not path_exists(spark, rejects_path):
+        return {}
+    stored = spark.read.schema("value string, file_day string").parquet(rejects_path)
+    # A count over a partition column is answered from Parquet footers.
+    counted = stored.where(F.col("file_day").isin(list(days))).groupBy("file_day").count().collect()
+    return {r["file_day"]: r["count"] for r in counted}
+
+
 def upsert_visits(
     spark: SparkSession,
     batch_lines: DataFrame,
