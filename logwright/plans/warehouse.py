@@ -22,7 +22,6 @@ from logwright.operators.access_log import access_log_rejects, enrich_access_log
 from logwright.operators.topk import top_k, top_k_per_group
 from logwright.operators.visits import (
     FAMILY,
-    FIELD_COLUMNS,
     STORED_COLUMNS,
     VISIT_COLUMNS,
     VISIT_TABLE_SCHEMA,
@@ -273,15 +272,26 @@ def multi_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_days(spark, _loaded_all_days(spark, data_dir), VISIT_COLUMNS)
 
 
-def region_visits_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits per region for every loaded day."""
-    visits = read_days(spark, _loaded_all_days(spark, data_dir), ["day", "country", "province"])
+def all_day_visits(spark: SparkSession, data_dir: str, root: str | None, columns: Sequence[str]) -> DataFrame:
+    """Visits of every day: read from the table at ``root`` when given,
+    otherwise derived from the log in the same pass as the report (the same
+    rows a backfill would store, without writing them)."""
+    if root is not None:
+        return read_days(spark, root, list(columns))
+    lines = table(spark, data_dir, "access_lines")
+    enriched = enrich_access_log(lines, table(spark, data_dir, "ip_ranges"))
+    return latest_visits(enriched, day_col="file_day").select(*columns)
+
+
+def region_visits_all_days(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Visits per region for every day of the visit table."""
+    visits = all_day_visits(spark, data_dir, root, ["day", "country", "province"])
     return visit_counts(visits, ["day", "country", "province"])
 
 
-def browser_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits per browser for every loaded day."""
-    visits = read_days(spark, _loaded_all_days(spark, data_dir), ["day", "browser_name"])
+def browser_daily_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Visits per browser for every day of the visit table."""
+    visits = all_day_visits(spark, data_dir, root, ["day", "browser_name"])
     return visit_counts(visits, ["day", "browser_name"])
 
 
