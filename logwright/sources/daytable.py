@@ -20,6 +20,10 @@ from logwright.operators.visits import VISIT_TABLE_SCHEMA
 TABLE_COLUMNS = [f.split()[0] for f in VISIT_TABLE_SCHEMA.split(", ")]
 
 
+def _adaptive(df: DataFrame) -> bool:
+    return df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+
+
 def day_path(root: str, day: str) -> str:
     return f"{root.rstrip('/')}/day={check_day(day)}"
 
@@ -31,7 +35,10 @@ def write_day(visits: DataFrame, root: str, day: str) -> None:
     adaptive advisory size rather than one file per upstream task.
     """
     cols = [c for c in TABLE_COLUMNS if c != "day"]
-    visits.select(*cols).hint("rebalance").write.mode("overwrite").parquet(day_path(root, day))
+    rows = visits.select(*cols)
+    if _adaptive(visits):
+        rows = rows.hint("rebalance")
+    rows.write.mode("overwrite").parquet(day_path(root, day))
 
 
 def write_days(visits: DataFrame, root: str) -> None:
@@ -43,10 +50,11 @@ def write_days(visits: DataFrame, root: str) -> None:
     adaptive execution give each task one day (large days split, small ones
     merged), which bounds the file count by data size instead of tasks x days.
     """
+    rows = visits.select(*TABLE_COLUMNS)
+    if _adaptive(visits):
+        rows = rows.hint("rebalance", "day")
     (
-        visits.select(*TABLE_COLUMNS)
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(root)
