@@ -4,11 +4,14 @@ parameter's value), case-sensitive, leading zeros kept. No match gives ""."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PAGE_ID_PATTERN = r"topicId=([0-9]+)"
+PAGE_PARAM = "topicId"
 
 
-def page_id(url: Column) -> Column:
-    return F.coalesce(F.regexp_extract(url, PAGE_ID_PATTERN, 1), F.lit(""))
+def page_id(url: Column, param: str = PAGE_PARAM) -> Column:
+    pattern = re.escape(param) + "=([0-9]+)"
+    return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions import on_columns
-from logwright.functions.regions import region
-from logwright.functions.times import local_minute_text, log_time_instant
+from logwright.functions.times import LOCAL_OFFSET, local_minute_text, log_time_instant
 from logwright.functions.useragent import browser_name, browser_version, os_name, os_version
-from logwright.operators.geo import geolocate
+from logwright.operators.geo import geolocate, with_region
 
 ACCESS_LINE_PATTERN = (
     r'^(\S+) (\S+) (\S+) (\[[^\]]+\]) "([^"]*)" (\d{3}) (\S+) "([^"]*)" "([^"]*)" '
@@ -116,7 +115,8 @@ def access_log_rejects(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.where(~is_access_line(F.col(value_col)))
 
 
-def with_agent_fields(df: DataFrame, ua_col: str = "ua") -> DataFrame:
+def with_user_agent(df: DataFrame, ua_col: str = "ua") -> DataFrame:
+    """Add ``browser_name, os_name, browser_version, os_version`` from the agent."""
     names = df.withColumns(
         {"browser_name": on_columns(browser_name, ua_col), "os_name": on_columns(os_name, ua_col)}
     )
@@ -128,23 +128,23 @@ def with_agent_fields(df: DataFrame, ua_col: str = "ua") -> DataFrame:
     )
 
 
-def with_local_minute(df: DataFrame, time_col: str = "time") -> DataFrame:
-    """Add ``format_time``; the parsed instant is a column of its own so the
-    date parser runs once per line."""
+def with_format_time(df: DataFrame, tz: str = LOCAL_OFFSET, time_col: str = "time") -> DataFrame:
+    """Add ``format_time``, the ``yyyyMMddHHmm`` of the bracketed log time at
+    the fixed offset ``tz`` (null when unreadable). The parsed instant is a
+    column of its own so the date parser runs once per line."""
     staged = df.select("*", on_columns(log_time_instant, time_col).alias("_instant"))
-    return staged.select(*df.columns, on_columns(local_minute_text, "_instant").alias("format_time"))
+    minute = on_columns(local_minute_text, "_instant") if tz == LOCAL_OFFSET else local_minute_text(F.col("_instant"), tz)
+    return staged.select(*df.columns, minute.alias("format_time"))
 
 
 def enrich_parsed(parsed: DataFrame, ranges: DataFrame, *, check_ranges: bool = True) -> DataFrame:
     """Parsed lines with local minute, region, browser and operating system."""
     keep = [c for c in parsed.columns if c not in PARSED_COLUMNS]
     located = geolocate(parsed, ranges, "ip", check=check_ranges)
-    r = on_columns(region, "ip", "location")
-    out = with_agent_fields(with_local_minute(located.select("*", r.alias("_r"))))
+    out = with_user_agent(with_format_time(with_region(located)))
     return out.select(
         "ip", "format_time", "method", "url", "protocol", "status", "bytes_sent", "referer", "ua",
-        F.col("_r.country").alias("country"), F.col("_r.province").alias("province"),
-        F.col("_r.city").alias("city"), "browser_name", "browser_version", "os_name", "os_version",
+        "country", "province", "city", "browser_name", "browser_version", "os_name", "os_version",
         *keep,
     )
 
@@ -158,4 +158,4 @@ def enrich_access_log(lines: DataFrame, ranges: DataFrame, value_col: str = "val
 def hits(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Readable lines with the derived columns that need no range lookup:
     local minute, browser and OS. A hit is one such line."""
-    return with_agent_fields(with_local_minute(parse_access_log(lines, value_col)))
+    return with_user_agent(with_format_time(parse_access_log(lines, value_col)))

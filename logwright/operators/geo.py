@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logwright import config
 from logwright.functions import on_columns
 from logwright.functions.ipaddr import MAX_IPV4, ip_to_number, number_to_ip
+from logwright.functions.regions import region
 
 UNKNOWN_LOCATION = "未知国家"
 UNKNOWN_AREA = "未知地区"
@@ -235,13 +236,39 @@ def _attach(df: DataFrame, dim: DataFrame, ip_col: str, bits: int) -> DataFrame:
     )
 
 
+def with_region(df: DataFrame, ip_col: str = "ip", location_col: str = "location") -> DataFrame:
+    """Add ``country, province, city`` split from the address's location."""
+    r = on_columns(region, ip_col, location_col)
+    staged = df.select("*", r.alias("_r"))
+    return staged.select(
+        *df.columns, F.col("_r.country").alias("country"), F.col("_r.province").alias("province"),
+        F.col("_r.city").alias("city"),
+    )
+
+
+def with_ip_number(df: DataFrame, column: str = "ip", out: str = "num") -> DataFrame:
+    """Add the sortable 32-bit number of dotted address ``column`` (null if invalid)."""
+    return df.withColumn(out, on_columns(ip_to_number, column))
+
+
+def with_ip_string(df: DataFrame, column: str = "num", out: str = "ip") -> DataFrame:
+    """Add the dotted form of address number ``column``; the inverse of ``with_ip_number``."""
+    return df.withColumn(out, number_to_ip(F.col(column)))
+
+
+def with_address(df: DataFrame, location_col: str = "location", area_col: str = "area", out: str = "address") -> DataFrame:
+    """Add a one-line address: location and area joined by a space and
+    trimmed, a part equal to `` CZ88.NET`` counting as empty."""
+    return df.withColumn(out, postal_address(F.col(location_col), F.col(area_col)))
+
+
 def with_dotted_bounds(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("begin_dotted", number_to_ip(F.col("begin_ip"))).withColumn(
         "end_dotted", number_to_ip(F.col("end_ip"))
     )
 
 
-def search_ranges(ranges: DataFrame, text: str) -> DataFrame:
+def search_ip_ranges(ranges: DataFrame, text: str) -> DataFrame:
     """Ranges whose location or area contains ``text`` (literal, case-sensitive),
     with dotted bounds."""
     hit = F.instr(F.col("location"), text) > 0
@@ -277,7 +304,7 @@ def postal_address(location, area):
 
 
 def range_addresses(ranges: DataFrame) -> DataFrame:
-    return ranges.select("begin_ip", postal_address(F.col("location"), F.col("area")).alias("address"))
+    return with_address(ranges).select("begin_ip", "address")
 
 
 def coalesce_ranges(ranges: DataFrame) -> DataFrame:

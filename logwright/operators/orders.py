@@ -64,6 +64,16 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     return paid_totals(orders, ["day"]).select("day", "paid_orders", "paid_amount")
 
 
+def daily_paid_orders(orders: DataFrame) -> DataFrame:
+    """Running (on a stream) or total count of paid orders per order day."""
+    return daily_totals(orders).select("day", "paid_orders")
+
+
+def daily_paid_amount(orders: DataFrame) -> DataFrame:
+    """Running (on a stream) or total paid amount per order day."""
+    return daily_totals(orders).select("day", "paid_amount")
+
+
 def counters(totals: DataFrame, count_prefix: str, fee_prefix: str) -> DataFrame:
     """Two key/value counters per day: ``count_prefix + day`` holds the paid
     order count and ``fee_prefix + day`` the paid amount."""

@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.functions import on_columns
 from logwright.functions.pages import page_id
-from logwright.functions.regions import region
 from logwright.functions.tokens import is_blank, space_tokens
-from logwright.operators.geo import geolocate
+from logwright.operators.geo import geolocate, with_region
 
 MISSING = "-"
 
@@ -46,8 +44,10 @@ def valid_simple_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return parse_simple_log(lines, value_col).where(F.col("is_valid")).drop("is_valid")
 
 
-def with_page_id(df: DataFrame, url_col: str = "url") -> DataFrame:
-    return df.withColumn("page_id", page_id(F.col(url_col)))
+def with_page_id(df: DataFrame, param: str = "topicId", url_col: str = "url") -> DataFrame:
+    """Add ``page_id``: the digits after the first ``<param>=`` followed by a
+    digit anywhere in the URL, else ``""``."""
+    return df.withColumn("page_id", page_id(F.col(url_col), param))
 
 
 def page_views(parsed: DataFrame) -> DataFrame:
@@ -55,14 +55,6 @@ def page_views(parsed: DataFrame) -> DataFrame:
     return with_page_id(parsed).groupBy("page_id").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def with_region(df: DataFrame, ip_col: str = "ip", location_col: str = "location") -> DataFrame:
-    r = on_columns(region, ip_col, location_col)
-    return df.withColumn("_r", r).select(
-        "*", F.col("_r.country").alias("country"), F.col("_r.province").alias("province"),
-        F.col("_r.city").alias("city"),
-    ).drop("_r")
-
-
 def locate_simple_log(valid_lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Valid simple-log rows with ``country, province, city`` and ``page_id``
     (regions null and page id ``""`` where unknown)."""
@@ -72,18 +64,12 @@ def locate_simple_log(valid_lines: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def fill_missing(df: DataFrame, columns, marker: str = MISSING) -> DataFrame:
     """Replace nulls and empty strings in ``columns`` with ``marker``."""
-    for c in columns:
-        df = df.withColumn(c, F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(marker)))
-    return df
+    return df.withColumns({c: F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(marker)) for c in columns})
 
 
 def clean_simple_log(lines: DataFrame, ranges: DataFrame, value_col: str = "value") -> DataFrame:
     """Six cleaned columns per valid line: ``ip, url, country, province, city,
     page_id``; unknown regions and a missing page id become ``-``."""
     located = locate_simple_log(valid_simple_log(lines, value_col), ranges)
-    cleaned = located.withColumn(
-        "country", F.coalesce("country", F.lit(MISSING))
-    ).withColumn("province", F.coalesce("province", F.lit(MISSING))).withColumn(
-        "city", F.coalesce("city", F.lit(MISSING))
-    ).withColumn("page_id", F.coalesce(F.nullif("page_id", F.lit("")), F.lit(MISSING)))
+    cleaned = fill_missing(located, ["country", "province", "city", "page_id"])
     return cleaned.select("ip", "url", "country", "province", "city", "page_id")

@@ -43,6 +43,24 @@ def with_row_key(df: DataFrame, day_col: str = "day") -> DataFrame:
     )
 
 
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep one row per ``keys``: the greatest by ``order_by`` (compared in
+    order, nulls lowest), remaining ties broken by the other columns.
+
+    This is the effect of repeated writes to one key of a keyed store. It is
+    a ``max`` over a struct inside an aggregation, so duplicates collapse
+    map-side before the shuffle, unlike a ``row_number`` window, which moves
+    every row of a key to one task.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], *[F.col(c) for c in rest])
+    best = df.groupBy(*keys).agg(F.max(ranked).alias("_best"))
+    return best.select(
+        *[F.col(c) if c in keys else F.col(f"_best._o{order_by.index(c)}").alias(c) if c in order_by
+          else F.col(f"_best.{c}").alias(c) for c in df.columns]
+    )
+
+
 RANK_ORDER = ["format_time"] + [c for c in STORED_COLUMNS if c != "format_time"]
 _TYPES = {"status": "int", "bytes_sent": "bigint"}
 

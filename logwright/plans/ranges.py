@@ -11,7 +11,7 @@ from logwright.plans.sql_common import dotted_sql
 
 def ip_range_search(spark: SparkSession, data_dir: str, text: str = "北京") -> DataFrame:
     """Ranges whose location or area contains ``text`` (default 北京, Beijing)."""
-    return geo.search_ranges(table(spark, data_dir, "ip_ranges"), text)
+    return geo.search_ip_ranges(table(spark, data_dir, "ip_ranges"), text)
 
 
 def ip_range_end_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -184,8 +184,13 @@ def visit_counts(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
     return visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def visits_by_region(visits: DataFrame) -> DataFrame:
+    """Visits per (country, province); null is a group value of its own."""
+    return visit_counts(visits, ["country", "province"])
+
+
 def top_regions(visits: DataFrame, k: int = 10) -> DataFrame:
-    counts = visit_counts(visits, ["country", "province"])
+    counts = visits_by_region(visits)
     order = [F.col("cnt").desc(), F.col("country").asc_nulls_last(), F.col("province").asc_nulls_last()]
     return top_k(counts, k, order)
 
@@ -317,7 +322,7 @@ def top_browsers_sql(spark: SparkSession, data_dir: str, day: str | None = None,
 def region_visit_counts(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Visits per (country, province) of one loaded day, all groups."""
     root, day = _loaded_day(spark, data_dir, day)
-    return visit_counts(read_day(spark, root, day, ["country", "province"]), ["country", "province"])
+    return visits_by_region(read_day(spark, root, day, ["country", "province"]))
 
 
 def day_table_preview(spark: SparkSession, data_dir: str, day: str | None = None, n: int = 5) -> DataFrame:

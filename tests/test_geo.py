@@ -196,8 +196,8 @@ def test_search_and_addresses(spark):
         [(0, 255, "北京市海淀区", " CZ88.NET"), (256, 511, "美国", "北京联通"), (512, 767, "CZ88.NET", "")],
         RANGE_SCHEMA,
     )
-    found = rows(geo.search_ranges(df, "北京"), "begin_ip", "begin_dotted", "end_dotted")
+    found = rows(geo.search_ip_ranges(df, "北京"), "begin_ip", "begin_dotted", "end_dotted")
     assert found == [(0, "0.0.0.0", "0.0.0.255"), (256, "0.0.1.0", "0.0.1.255")]
-    assert geo.search_ranges(df, "").count() == 3
+    assert geo.search_ip_ranges(df, "").count() == 3
     addresses = dict(rows(geo.range_addresses(df)))
     assert addresses == {0: "北京市海淀区", 256: "美国 北京联通", 512: "CZ88.NET"}
