@@ -6,7 +6,7 @@ A hit is one readable line, repeats included; its day is the folder day
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwright.config import run_folder
@@ -232,6 +232,37 @@ def rowkey_collisions(spark: SparkSession, data_dir: str, day: str | None = None
     )
 
 
+def new_vs_returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log day: distinct client addresses, those seen on no earlier day
+    (new) and the rest (returning).
+
+    Hits are reduced to distinct (day, address) pairs first; the first day of
+    each address is then a window over that address's days only, so no task
+    holds more than one address's day list.
+    """
+    pairs = _hits(spark, data_dir).select("file_day", "ip").distinct()
+    first = pairs.withColumn("_first", F.min("file_day").over(Window.partitionBy("ip")))
+    return (
+        first.groupBy("file_day")
+        .agg(
+            F.count(F.lit(1)).alias("visitors"),
+            F.count_if(F.col("file_day") == F.col("_first")).alias("new_visitors"),
+        )
+        .withColumn("returning_visitors", F.col("visitors") - F.col("new_visitors"))
+    )
+
+
+def hourly_status_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per log day, local hour (``yyyyMMddHH``, null when the time is
+    unreadable) and status class (``2xx``, ``3xx``, ...)."""
+    h = _hits(spark, data_dir)
+    hour = F.col("format_time").substr(1, 10)
+    status_class = F.concat((F.col("status") / 100).cast("int").cast("string"), F.lit("xx"))
+    return h.groupBy("file_day", hour.alias("hour"), status_class.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("hits")
+    )
+
+
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct client addresses per day (HyperLogLog++)."""
     return approx.approx_distinct(_hits(spark, data_dir), ["file_day"], "ip", "visitors_est")
@@ -365,3 +396,21 @@ WITH {ACCESS_HITS_CTE}, v AS (
 )
 SELECT rowkey, count(*) AS n_visits FROM k GROUP BY rowkey HAVING count(*) >= 2
 """
+
+NEW_VS_RETURNING_VISITORS_SQL = f"""
+WITH {ACCESS_HITS_CTE}, pairs AS (
+  SELECT DISTINCT file_day, ip FROM access_hits
+), firsts AS (
+  SELECT ip, min(file_day) AS first_day FROM pairs GROUP BY ip
+)
+SELECT p.file_day, count(*) AS visitors, count(*) FILTER (WHERE p.file_day = f.first_day) AS new_visitors,
+       count(*) - count(*) FILTER (WHERE p.file_day = f.first_day) AS returning_visitors
+FROM pairs p JOIN firsts f USING (ip) GROUP BY p.file_day
+"""
+
+HOURLY_STATUS_CLASSES_SQL = f"""
+WITH {ACCESS_HITS_CTE}
+SELECT file_day, substr(format_time, 1, 10) AS hour, CAST(status // 100 AS VARCHAR) || 'xx' AS status_class,
+       count(*) AS hits
+FROM access_hits GROUP BY ALL
+"""
