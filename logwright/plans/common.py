@@ -13,9 +13,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def latest_file_day(lines: DataFrame) -> str:
-    """The most recent log day in ``lines``: the default day of the daily
-    reports. One small aggregate over a dictionary-encoded column."""
-    day = lines.agg(F.max("file_day")).first()[0]
+    """The most recent well-formed (eight-digit) log day in ``lines``: the
+    default day of the daily reports. One small aggregate over a
+    dictionary-encoded column."""
+    day = lines.where(F.col("file_day").rlike(r"^[0-9]{8}\z")).agg(F.max("file_day")).first()[0]
     if day is None:
         raise ValueError("the access log is empty")
     return day

@@ -10,13 +10,14 @@ folder and then run the report on it.
 from __future__ import annotations
 
 import uuid
+import warnings
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwright.config import check_day, checkpoint_root, run_folder
+from logwright.config import DAY_PATTERN, check_day, checkpoint_root, run_folder
 from logwright.functions.pages import page_id
 from logwright.operators.access_log import access_log_rejects, enrich_access_log, is_access_line
 from logwright.operators.topk import top_k, top_k_per_group
@@ -64,6 +65,15 @@ def load_access_day(
         access_log_rejects(day_lines).write.mode("overwrite").parquet(f"{rejects_path}/day={day}")
 
 
+def _well_formed(by_day: dict) -> dict:
+    """Keep days that can name a partition (eight digits); warn about others,
+    whose lines cannot be loaded."""
+    bad = sorted(str(d) for d in by_day if d is None or not DAY_PATTERN.fullmatch(d))
+    if bad:
+        warnings.warn(f"skipping log days that are not eight digits: {bad[:10]}", stacklevel=3)
+    return {d: n for d, n in by_day.items() if d is not None and DAY_PATTERN.fullmatch(d)}
+
+
 def backfill_days(
     spark: SparkSession,
     lines: DataFrame,
@@ -83,8 +93,7 @@ def backfill_days(
     """
     # Lines per day read only the dictionary-encoded day column, no parsing.
     totals = {r["file_day"]: r["count"] for r in lines.groupBy("file_day").count().collect()}
-    for d in totals:
-        check_day(d)
+    totals = _well_formed(totals)
     done: set[str] = set()
     if state_path:
         try:
@@ -159,9 +168,8 @@ def upsert_visits(
     partitions, because a table cannot be overwritten while it is read.
     Returns the touched days.
     """
-    days = sorted(r[0] for r in batch_lines.select("file_day").distinct().collect())
-    for d in days:
-        check_day(d)
+    days = sorted(_well_formed({r[0]: 0 for r in batch_lines.select("file_day").distinct().collect()}))
+    batch_lines = batch_lines.where(F.col("file_day").isin(days))
     incoming = latest_visits(enrich_access_log(batch_lines, ranges), day_col="file_day")
     if path_exists(spark, root):
         stored = read_days(spark, root).where(F.col("day").isin(days))
@@ -283,7 +291,7 @@ def all_day_visits(spark: SparkSession, data_dir: str, root: str | None, columns
     rows a backfill would store, without writing them)."""
     if root is not None:
         return read_days(spark, root, list(columns))
-    lines = table(spark, data_dir, "access_lines")
+    lines = table(spark, data_dir, "access_lines").where(F.col("file_day").rlike(r"^[0-9]{8}\z"))
     enriched = enrich_access_log(lines, table(spark, data_dir, "ip_ranges"))
     return latest_visits(enriched, day_col="file_day").select(*columns)
 

@@ -119,3 +119,15 @@ def test_reports_on_sample_day(spark, sf001):
     counts = warehouse.region_visit_counts(spark, sf001).agg(F.sum("cnt")).first()[0]
     assert counts == warehouse.access_day_load(spark, sf001).count()
     assert lines.count() > 0
+
+
+def test_malformed_days_are_skipped(spark, folder):
+    lines = _lines(spark).unionByName(
+        spark.createDataFrame([(_line("1.2.3.4", "05/Mar/2024:10:00:00", "/z", "UA"), "2024-03-05")], "value string, file_day string")
+    )
+    with pytest.warns(UserWarning):
+        days = warehouse.backfill_days(spark, lines, _ranges(spark), f"{folder}/all")
+    assert days == ["20240305", "20240306", "20240307"]
+    with pytest.warns(UserWarning):
+        warehouse.upsert_visits(spark, lines, _ranges(spark), f"{folder}/up")
+    assert rows(read_days(spark, f"{folder}/up")) == rows(read_days(spark, f"{folder}/all"))
