@@ -207,3 +207,15 @@ WITH {ORDERS_CTE}, d AS (
 SELECT '{COUNT_PREFIX}' || day AS key, paid_orders AS value FROM d
 UNION ALL SELECT '{FEE_PREFIX}' || day, paid_amount FROM d
 """
+
+ORDER_MESSAGE_PUBLISH_SQL = f"""
+WITH {ORDERS_CTE}
+SELECT '{{' || concat_ws(',',
+    CASE WHEN time IS NOT NULL THEN '"time":' || to_json(time) END,
+    CASE WHEN userid IS NOT NULL THEN '"userid":' || to_json(userid) END,
+    CASE WHEN courseid IS NOT NULL THEN '"courseid":' || to_json(courseid) END,
+    CASE WHEN fee IS NOT NULL THEN '"fee":' || to_json(fee) END,
+    CASE WHEN flag IS NOT NULL THEN '"flag":' || to_json(flag) END,
+    CASE WHEN orderid IS NOT NULL THEN '"orderid":' || to_json(orderid) END) || '}}' AS value
+FROM valid_orders
+"""
