@@ -13,7 +13,7 @@ from logwright.operators.text import count_matching_lines, filter_lines, tokeniz
 from logwright.operators.topk import top_k
 from logwright.plans.common import table
 from logwright.plans.sql_common import TEXT_TOKENS_CTE
-from logwright.sources.text import write_tsv
+from logwright.sources.text import read_lines, write_tsv
 
 
 def count_words(spark: SparkSession, lines: DataFrame, out_path: str) -> DataFrame:
@@ -29,6 +29,12 @@ def count_words(spark: SparkSession, lines: DataFrame, out_path: str) -> DataFra
     return counts
 
 
+def word_count_folder(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
+    """Count the words of every line of the text files under ``folder`` and
+    write them as ``word<TAB>cnt`` lines to ``out_path``."""
+    return count_words(spark, read_lines(spark, folder), out_path)
+
+
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every lower-cased space-separated token and write the counts as
     tab-separated text."""

@@ -46,3 +46,18 @@ def test_count_matching_lines_counts_lines_not_occurrences(spark):
 def test_filter_lines_is_literal_and_case_sensitive(spark):
     df = lines(spark, ["a.b", "axb", "A.B", "a.b"])
     assert [r.value for r in filter_lines(df, "a.b").collect()] == ["a.b", "a.b"]
+
+
+def test_word_count_folder_writes_tsv(spark, folder):
+    import os
+
+    from logwright.plans.text import word_count_folder
+
+    src = os.path.join(folder, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as fh:
+        fh.write("Hello world\nhello\n\n  \nx\ty")
+    counts = dict(rows(word_count_folder(spark, src, os.path.join(folder, "out"))))
+    assert counts == {"hello": 2, "world": 1, "": 1, "x\ty": 1}
+    written = sorted(r.value for r in spark.read.text(os.path.join(folder, "out")).collect())
+    assert written == sorted(["hello\t2", "world\t1", "\t1", "x\ty\t1"])
