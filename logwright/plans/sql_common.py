@@ -179,7 +179,7 @@ all_visits AS (
   SELECT file_day || '_' || CAST({crc32_sql("coalesce(referer, 'null') || coalesce(url, 'null') || coalesce(ip, 'null') || coalesce(ua, 'null')")} AS VARCHAR) AS rowkey,
          ip, country, province, city, format_time, method, url, protocol, status, bytes_sent, referer,
          browser_name, browser_version, os_name, os_version, file_day AS day
-  FROM visit_ranked WHERE rn = 1 AND regexp_full_match(file_day, '[0-9]{8}')
+  FROM visit_ranked WHERE rn = 1 AND regexp_full_match(file_day, '[0-9]{{8}}')
 )"""
 
 LATEST_DAY_SQL = "(SELECT max(file_day) FROM access_lines WHERE regexp_full_match(file_day, '[0-9]{8}'))"
