@@ -28,22 +28,28 @@ def _local_parts(ts: Column, tz: str):
     return day, F.pmod(secs, F.lit(86400))
 
 
+def _digits(value: Column, width: int) -> Column:
+    """``value`` in decimal, left-padded with zeros to ``width`` (much cheaper
+    per row than ``format_string``)."""
+    return F.lpad(value.cast("string"), width, "0")
+
+
+def _date_text(day: Column) -> Column:
+    return F.concat(_digits(F.year(day), 4), _digits(F.month(day), 2), _digits(F.dayofmonth(day), 2))
+
+
 def local_minute_text(ts: Column, tz: str = LOCAL_OFFSET) -> Column:
     """``yyyyMMddHHmm`` of instant ``ts`` at offset ``tz``; null for null."""
     day, sod = _local_parts(ts, tz)
-    text = F.format_string(
-        "%04d%02d%02d%02d%02d",
-        F.year(day), F.month(day), F.dayofmonth(day),
-        F.floor(sod / F.lit(3600)).cast("int"), F.floor(F.pmod(sod, F.lit(3600)) / F.lit(60)).cast("int"),
-    )
-    return F.when(ts.isNotNull(), text)
+    hour = F.floor(sod / F.lit(3600))
+    minute = F.floor(F.pmod(sod, F.lit(3600)) / F.lit(60))
+    return F.concat(_date_text(day), _digits(hour, 2), _digits(minute, 2))
 
 
 def local_day_text(ts: Column, tz: str = LOCAL_OFFSET) -> Column:
     """``yyyyMMdd`` of instant ``ts`` at offset ``tz``; null for null."""
     day, _ = _local_parts(ts, tz)
-    text = F.format_string("%04d%02d%02d", F.year(day), F.month(day), F.dayofmonth(day))
-    return F.when(ts.isNotNull(), text)
+    return _date_text(day)
 
 
 def log_time_instant(bracketed: Column) -> Column:

@@ -80,18 +80,31 @@ def os_name(ua: Column) -> Column:
     return expr.otherwise(F.lit(UNKNOWN))
 
 
-def _version(ua: Column, name: Column, patterns: dict[str, str]) -> Column:
+def _raw_version(ua: Column, name: Column, patterns: dict[str, str]) -> Column:
+    """The version text matched for ``name``'s pattern ("" when none)."""
     expr = None
     for label, pattern in patterns.items():
-        v = F.nullif(F.regexp_extract(ua, pattern, 1), F.lit(""))
-        v = F.translate(v, "_", ".")
+        v = F.regexp_extract(ua, pattern, 1)
         expr = F.when(name == label, v) if expr is None else expr.when(name == label, v)
     return expr
 
 
+def raw_browser_version(ua: Column, name: Column) -> Column:
+    return _raw_version(ua, name, BROWSER_VERSION_PATTERNS)
+
+
+def raw_os_version(ua: Column, name: Column) -> Column:
+    return _raw_version(ua, name, OS_VERSION_PATTERNS)
+
+
+def clean_version(raw: Column) -> Column:
+    """Null for no version; underscores (``10_15_7``) become dots."""
+    return F.translate(F.nullif(raw, F.lit("")), "_", ".")
+
+
 def browser_version(ua: Column, name: Column) -> Column:
-    return _version(ua, name, BROWSER_VERSION_PATTERNS)
+    return clean_version(raw_browser_version(ua, name))
 
 
 def os_version(ua: Column, name: Column) -> Column:
-    return _version(ua, name, OS_VERSION_PATTERNS)
+    return clean_version(raw_os_version(ua, name))

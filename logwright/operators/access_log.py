@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logwright.functions import on_columns
 from logwright.functions.times import LOCAL_OFFSET, local_minute_text, log_time_instant
-from logwright.functions.useragent import browser_name, browser_version, os_name, os_version
+from logwright.functions.useragent import browser_name, clean_version, os_name, raw_browser_version, raw_os_version
 from logwright.operators.geo import geolocate, with_region
 
 ACCESS_LINE_PATTERN = (
@@ -116,16 +116,26 @@ def access_log_rejects(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def with_user_agent(df: DataFrame, ua_col: str = "ua") -> DataFrame:
-    """Add ``browser_name, os_name, browser_version, os_version`` from the agent."""
+    """Add ``browser_name, os_name, browser_version, os_version`` from the agent.
+
+    The version patterns run once per line: the matched text is its own
+    column before it is cleaned, since an expression repeated inside a
+    CASE branch would be evaluated again.
+    """
     names = df.withColumns(
         {"browser_name": on_columns(browser_name, ua_col), "os_name": on_columns(os_name, ua_col)}
     )
-    return names.withColumns(
+    raw = names.withColumns(
         {
-            "browser_version": on_columns(browser_version, ua_col, "browser_name"),
-            "os_version": on_columns(os_version, ua_col, "os_name"),
+            "_browser_version": on_columns(raw_browser_version, ua_col, "browser_name"),
+            "_os_version": on_columns(raw_os_version, ua_col, "os_name"),
         }
     )
+    return raw.select(
+        *names.columns,
+        on_columns(clean_version, "_browser_version").alias("browser_version"),
+        on_columns(clean_version, "_os_version").alias("os_version"),
+    )
 
 
 def with_format_time(df: DataFrame, tz: str = LOCAL_OFFSET, time_col: str = "time") -> DataFrame:
