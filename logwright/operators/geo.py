@@ -166,7 +166,10 @@ def _checked_stats(ranges: DataFrame, bits: int) -> int:
         + 1
     )
     spans = valid.select(F.lit("buckets").alias("what"), F.greatest(span, F.lit(0)).alias("n"))
-    overlaps = overlapping_pairs(ranges, bits).select(F.lit("overlaps").alias("what"), F.lit(1).cast("bigint").alias("n"))
+    # Existence is enough: one pair fails the check, however many there are.
+    overlaps = overlapping_pairs(ranges, bits).limit(1).select(
+        F.lit("overlaps").alias("what"), F.lit(1).cast("bigint").alias("n")
+    )
     totals = {
         r["what"]: r["n"]
         for r in spans.unionByName(overlaps).groupBy("what").agg(F.sum("n").alias("n")).collect()
