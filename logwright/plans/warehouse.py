@@ -166,10 +166,15 @@ def upsert_visits(
     rewritten, so re-applying a batch changes nothing. The merged days are
     staged in the shared checkpoint folder before they replace the
     partitions, because a table cannot be overwritten while it is read.
-    Returns the touched days.
+    Unreadable lines are appended to ``rejects_path`` for every applied
+    batch (they have no identity to merge on). Returns the touched days.
     """
     days = sorted(_well_formed({r[0]: 0 for r in batch_lines.select("file_day").distinct().collect()}))
     batch_lines = batch_lines.where(F.col("file_day").isin(days))
+    if rejects_path and days:
+        access_log_rejects(batch_lines).write.mode("append").partitionBy("file_day").parquet(rejects_path)
+    if not days:
+        return []
     incoming = latest_visits(enrich_access_log(batch_lines, ranges), day_col="file_day")
     if path_exists(spark, root):
         stored = read_days(spark, root).where(F.col("day").isin(days))
@@ -180,8 +185,6 @@ def upsert_visits(
     merged.write.parquet(stage)
     write_days(spark.read.schema(VISIT_TABLE_SCHEMA).parquet(stage), root)
     delete_own_folder(spark, stage)
-    if rejects_path:
-        access_log_rejects(batch_lines).write.mode("append").partitionBy("file_day").parquet(rejects_path)
     return days
 
 
