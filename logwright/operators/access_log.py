@@ -76,9 +76,15 @@ def _positions(df: DataFrame, value_col: str) -> DataFrame:
     return third.select("*", ua_start.alias("_ua_start"), loc('"', ua_start).alias("_ua_end"))
 
 
-def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Readable lines only, with the parsed fields and every other input column
-    (``file_day``...) kept; ``value`` itself is dropped."""
+def parse_access_log(lines: DataFrame, value_col: str = "value", keep_invalid: bool = False) -> DataFrame:
+    """Readable lines with the parsed fields and every other input column
+    (``file_day``...) kept; ``value`` itself is dropped.
+
+    With ``keep_invalid`` every line is kept instead, with ``value``, an
+    ``is_valid`` flag and null fields for lines the pattern does not match.
+    """
+    if keep_invalid:
+        return _parse_all(lines, value_col)
     value = F.col(value_col)
     keep = [c for c in lines.columns if c != value_col]
 
@@ -110,6 +116,17 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+def _parse_all(lines: DataFrame, value_col: str) -> DataFrame:
+    flagged = lines.withColumn("is_valid", is_access_line(F.col(value_col)))
+    valid = parse_access_log(flagged.where(F.col("is_valid")).withColumn("_line", F.col(value_col)), value_col)
+    valid = valid.withColumnRenamed("_line", value_col)
+    fields = [c for c in valid.columns if c not in flagged.columns]
+    invalid = flagged.where(~F.col("is_valid")).select(
+        *[F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in fields], *flagged.columns
+    )
+    return valid.unionByName(invalid)
+
+
 def access_log_rejects(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines the parser cannot read, unchanged, with their other columns."""
     return lines.where(~is_access_line(F.col(value_col)))

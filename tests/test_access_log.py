@@ -91,3 +91,13 @@ def test_referer_host(spark):
     )
     got = [r.h for r in df.select(referer_host(F.col("r")).alias("h")).collect()]
     assert got == ["ref.example.com", None, None, "a.b", "y", None]
+
+
+def test_parse_keeping_invalid_lines(spark):
+    df = frame(spark)
+    everything = parse_access_log(df, keep_invalid=True)
+    assert everything.count() == len(LINES)
+    flags = {r.value: r.is_valid for r in everything.collect()}
+    assert flags[GOOD] is True and flags[""] is False
+    bad = everything.where("not is_valid").select("ip", "status", "ua").collect()
+    assert all(r.ip is None and r.status is None and r.ua is None for r in bad)

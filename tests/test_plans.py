@@ -43,3 +43,13 @@ def test_day_report_prunes_partition_and_columns(spark, sf001, folder):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert f"PartitionFilters: [isnotnull(day" in plan and day in plan
     assert "ReadSchema: struct<country:string,province:string>" in plan
+
+
+def test_daily_load_pushes_day_filter_to_the_scan(spark, sf001):
+    from logwright.operators.access_log import enrich_access_log
+    from logwright.operators.visits import latest_visits
+
+    lines = read_table(spark, sf001, "access_lines")
+    day_lines = lines.where(F.col("file_day") == "20240305")
+    plan = plan_of(latest_visits(enrich_access_log(day_lines, read_table(spark, sf001, "ip_ranges")), day_col="file_day"))
+    assert "PushedFilters: [IsNotNull(file_day), EqualTo(file_day,20240305)]" in plan
