@@ -79,3 +79,23 @@ def test_clean_fills_missing_with_dash(spark):
         ],
         key=lambda r: tuple((x is None, str(x)) for x in r),
     )
+
+
+def test_clean_log_folder_writes_text_and_rejects(spark, folder):
+    import os
+
+    from logwright.plans.simple_log import clean_log_folder
+
+    src = os.path.join(folder, "logs")
+    os.makedirs(src)
+    # Made-up log lines.
+    with open(os.path.join(src, "day1.log"), "w") as fh:
+        fh.write("1.2.3.4 GET /a?topicId=7\n\n5.6.7.8 GET\n")
+    ranges = spark.createDataFrame(
+        [(16909056, 16909311, "福建省福州市", "电信")], "begin_ip bigint, end_ip bigint, location string, area string"
+    )
+    out, rej = os.path.join(folder, "out"), os.path.join(folder, "rej")
+    clean_log_folder(spark, src, ranges, out, rej)
+    written = sorted(r.value for r in spark.read.text(out).collect())
+    assert written == sorted(["1.2.3.4\t/a?topicId=7\t中国\t福建省\t福州市\t7", "null\tnull\t-\t-\t-\t-"])
+    assert [r.value for r in spark.read.text(rej).collect()] == ["5.6.7.8 GET"]
