@@ -176,10 +176,11 @@ def upsert_visits(
     if not days:
         return []
     incoming = latest_visits(enrich_access_log(batch_lines, ranges), day_col="file_day")
-    if path_exists(spark, root):
-        stored = read_days(spark, root).where(F.col("day").isin(days))
-    else:
-        stored = spark.createDataFrame([], VISIT_TABLE_SCHEMA)
+    if not path_exists(spark, root):
+        # Nothing stored yet: the batch's visits are the table.
+        write_days(incoming, root)
+        return days
+    stored = read_days(spark, root).where(F.col("day").isin(days))
     merged = merge_visits(stored, incoming)
     stage = f"{checkpoint_root(spark)}/logwright/upsert-stage-{uuid.uuid4().hex[:12]}"
     merged.write.parquet(stage)
