@@ -6,15 +6,62 @@ document (or query, or conversation) of its whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logwright.llm.language import identify_languages
+from logwright.llm.mixing import mix_sources
 from logwright.llm.near_duplicates import near_duplicates
+from logwright.llm.pieces import encode_documents
+from logwright.llm.quality import score_quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _fold(column: str, folds: int) -> Column:
+    """The fold of a row when rows are dealt into ``folds`` by their id."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds, F.lit(-1))
+
+
+def vocabulary_path() -> str:
+    """The SentencePiece model in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents``, by shared five-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each of ``documents``, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold("doc_id", 4) == 2
+    found = identify_languages(docs, docs.where(~held_out), vocabulary_path())
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _labelled(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    labels = _table(spark, folder, "labels").select("doc_id", F.col(kind).alias("label"))
+    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each of ``documents``, learned from two thirds of the labels."""
+    held_out = _fold("doc_id", 3) == 1
+    found = score_quality(_table(spark, folder, "documents"), _labelled(spark, folder, "quality").where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of ``documents`` a balanced mixture of sources uses, and where."""
+    return mix_sources(_table(spark, folder, "documents")).select("doc_id", "source", "n_chars", "pass_number", "position")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of each of ``documents``, and the text they decode to."""
+    return encode_documents(_table(spark, folder, "documents"), vocabulary_path())

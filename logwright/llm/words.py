@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 BLOCK = 1 << 20  # bytes hashed at a time; a longer word makes its block longer
@@ -131,3 +132,40 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
     for k in range(size):  # a missing word counts as 0, which no short text shares with a long one
         out = mix(out * np.uint64(_ODD) + np.where(at + k < end, padded[at + k], np.uint64(0)))
     return out, start
+
+
+def distinct_words(
+    raw: np.ndarray, begin: np.ndarray, end: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, each with a space before it, in one buffer; where
+    each begins (one more than there are); and the number of each given word."""
+    codes, kinds = pd.factorize(hashes)
+    sample = np.zeros(len(kinds), np.int64)
+    sample[codes[::-1]] = np.arange(len(codes))[::-1]
+    size = end[sample] - begin[sample] + 1
+    start = np.concatenate([[0], np.cumsum(size)])
+    at = np.repeat(begin[sample] - 1 - start[:-1], size) + np.arange(start[-1])
+    buffer = raw[np.maximum(at, 0)] if len(at) else np.zeros(0, np.uint8)
+    buffer[start[:-1]] = 0x20
+    return buffer, start, codes
+
+
+def read_pieces(path: str) -> list[tuple[int, bytes, float, bool]]:
+    """Id, bytes, score and whether it stands for one byte, of every piece of a
+    SentencePiece vocabulary that can occur in text. A space is a plain space."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    out = []
+    for i in range(model.vocab_size()):
+        if model.is_byte(i):
+            out.append((i, bytes([int(model.id_to_piece(i)[3:5], 16)]), 0.0, True))
+        elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+            out.append((i, model.id_to_piece(i).replace("▁", " ").encode(), model.get_score(i), False))
+    return out
+
+
+def spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers ``start .. start + size - 1`` of every span, in a row."""
+    before = np.cumsum(size) - size
+    return np.repeat(start - before, size) + np.arange(int(size.sum()))
