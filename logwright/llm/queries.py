@@ -11,11 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.llm.chat import format_chats
 from logwright.llm.language import identify_languages
+from logwright.llm.licenses import scan_licenses
 from logwright.llm.mixing import mix_sources
 from logwright.llm.near_duplicates import near_duplicates
+from logwright.llm.neighbors import nearest_vectors
 from logwright.llm.pieces import encode_documents
 from logwright.llm.quality import score_quality
+from logwright.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +69,26 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each of ``documents``, and the text they decode to."""
     return encode_documents(_table(spark, folder, "documents"), vocabulary_path())
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each of ``documents``, learned from four fifths of the labels."""
+    held_out = _fold("doc_id", 5) == 0
+    found = score_toxicity(_table(spark, folder, "documents"), _labelled(spark, folder, "toxic").where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors of ``embeddings`` nearest to each hundredth of them."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Training text of the ``conversations`` that no longer one begins with."""
+    return format_chats(_table(spark, folder, "conversations"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in ``documents``."""
+    return scan_licenses(_table(spark, folder, "documents"))
