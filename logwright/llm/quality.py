@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwright.llm.samples import labelled_sample
 from logwright.llm.words import find_words, slices, text_buffer
 
 SAMPLE = 4000  # labelled documents that the network is fitted on, at most
@@ -131,13 +132,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(blobs, pa.binary())], names=["label", "passages"])
 
 
-def train_quality(labelled: DataFrame, sample: int = SAMPLE) -> AttentionNetwork | None:
-    """Fit the network to ``labelled`` (``text``, ``label`` 0 or 1), on at most
-    ``sample`` rows of it, half of each label where there are enough. Rows with
-    a null label teach nothing; None if nothing does."""
-    rows = labelled.where("label in (0, 1)").select(F.xxhash64("text").alias("key"), F.col("label").cast("int").alias("label"), "text")
-    halves = [rows.where(F.col("label") == k).orderBy("key").limit(sample // 2) for k in (0, 1)]
-    data = halves[0].unionByName(halves[1]).select("label", "text").mapInArrow(_describe, "label int, passages binary").toPandas()
+def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> AttentionNetwork | None:
+    """Fit the network to the texts of ``docs`` that have one of at most
+    ``sample`` ``labels`` (``doc_id``, ``label``: 1 is good). Null labels teach
+    nothing; None if there is no text to learn from."""
+    chosen = labelled_sample(docs, labels, sample).select("label", "text")
+    data = chosen.mapInArrow(_describe, "label int, passages binary").toPandas()
     if data.empty:
         return None
     each = [np.frombuffer(b, np.float16).reshape(-1, FEATURES) for b in data["passages"]]
@@ -167,21 +167,21 @@ def _keep(model) -> Callable:
     return keep
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """How likely each text of ``docs`` is of good quality: its id, ``score``
     (0 to 1) and ``predicted`` (1 from 0.5).
 
-    ``labelled`` (``text``, ``label``) is what the network learns from. There
+    ``labels`` (``doc_id``, ``label``) says what the network learns from. There
     is one row for each row of ``docs``, repeated or not. Null and empty texts
     are scored as an empty passage. Without a labelled row all scores are 0.5.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train_quality(labelled))
+    model = docs.sparkSession.sparkContext.broadcast(train_quality(docs, labels))
     kind = docs.schema[id_column].dataType.simpleString()
     scored = docs.select(id_column, "text").mapInArrow(_score(model), f"`{id_column}` {kind}, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``score_quality`` predicts to be good."""
-    model = docs.sparkSession.sparkContext.broadcast(train_quality(labelled))
+    model = docs.sparkSession.sparkContext.broadcast(train_quality(docs, labels))
     return docs.mapInArrow(_keep(model), docs.schema)

@@ -49,15 +49,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def _labelled(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    labels = _table(spark, folder, "labels").select("doc_id", F.col(kind).alias("label"))
-    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    return _table(spark, folder, "labels").select("doc_id", F.col(kind).alias("label"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of each of ``documents``, learned from two thirds of the labels."""
     held_out = _fold("doc_id", 3) == 1
-    found = score_quality(_table(spark, folder, "documents"), _labelled(spark, folder, "quality").where(~held_out))
+    found = score_quality(_table(spark, folder, "documents"), _labels(spark, folder, "quality").where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -74,7 +73,7 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each of ``documents``, learned from four fifths of the labels."""
     held_out = _fold("doc_id", 5) == 0
-    found = score_toxicity(_table(spark, folder, "documents"), _labelled(spark, folder, "toxic").where(~held_out))
+    found = score_toxicity(_table(spark, folder, "documents"), _labels(spark, folder, "toxic").where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -23,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwright.llm.samples import labelled_sample, usable_labels
 from logwright.llm.words import FOLD_ASCII, WHITE_SPACE, find_words, slices, spans, text_buffer
 
 SAMPLE = 6000  # labelled documents that are learned from, at most
@@ -138,18 +139,15 @@ def choose_words(counts: pd.DataFrame, texts: tuple[int, int]) -> tuple[list[byt
     return pick(sure, sure > least, APART), pick(-sure, sure < -least, APART), pick(pd.Series(both, counts.index), rest, COMMON)
 
 
-def train_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> Dictionaries | None:
-    """Make and calibrate the dictionaries from ``labelled`` (``text``,
-    ``label``: 1 is toxic), from at most ``sample`` rows of it, half of each
-    label where there are enough. Two thirds give the words, the rest the
-    thresholds. Rows with a null label teach nothing; None if a label is
-    missing."""
-    rows = labelled.where("label in (0, 1)").select(F.xxhash64("text").alias("key"), F.col("label").cast("int").alias("label"), "text")
-    total = dict(rows.groupBy("label").count().collect())
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Dictionaries | None:
+    """Make and calibrate the dictionaries from the texts of ``docs`` that have
+    one of at most ``sample`` ``labels`` (``doc_id``, ``label``: 1 is toxic).
+    Two thirds give the words, the rest the thresholds. Null labels teach
+    nothing; None if a label is missing."""
+    total = dict(usable_labels(labels).groupBy("label").count().collect())
     if len(total) < 2:
         return None
-    halves = [rows.where(F.col("label") == k).orderBy("key").limit(sample // 2) for k in (0, 1)]
-    chosen = halves[0].unionByName(halves[1]).withColumn("part", F.pmod("key", F.lit(3))).persist()
+    chosen = labelled_sample(docs, labels, sample).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(3))).persist()
     made_from = chosen.where("part > 0")
     sizes = dict(made_from.groupBy("label").count().collect())
     is_toxic = F.col("label") == 1
@@ -175,16 +173,16 @@ def _score(model) -> Callable:
     return score
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """How likely each text of ``docs`` is toxic: its id, ``score`` (0 to 1) and
     ``predicted`` (1 from 0.5).
 
-    ``labelled`` (``text``, ``label``) is what the dictionaries are made from.
+    ``labels`` (``doc_id``, ``label``) says what the dictionaries are made from.
     There is one row for each row of ``docs``, repeated or not. Null and empty
     texts save no bytes and get the lowest score. Unless both labels occur, all
     scores are 0.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train_toxicity(labelled))
+    model = docs.sparkSession.sparkContext.broadcast(train_toxicity(docs, labels))
     kind = docs.schema[id_column].dataType.simpleString()
     scored = docs.select(id_column, "text").mapInArrow(_score(model), f"`{id_column}` {kind}, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
