@@ -21,7 +21,7 @@ from logwright.llm.workspace import Workspace
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of good quality, as learned from the quality labels."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").selectExpr("doc_id", "quality as label")
-    return drop_low_quality(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    return drop_low_quality(docs, labels)
 
 
 def identified_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
