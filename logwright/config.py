@@ -2,9 +2,9 @@
 
 Jobs that must materialise data (day tables, stream sinks, staging copies)
 write below the shared folder that the cluster names in
-``spark.checkpoint.dir``. The folder is read from the session; only when it is
-unset does the library pick one, below the SQL warehouse folder, which is also
-a shared location on a cluster.
+``spark.checkpoint.dir``. The folder is read from the session. When it is unset,
+a local session uses a folder below its SQL warehouse, and a cluster is an
+error, since its executors may not share that folder.
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Exploded /16 buckets of a range table are broadcast only up to this many
-# rows (about 60 bytes each); larger tables take the shuffle path.
+# rows (about 60 bytes each); larger tables are shuffled.
 RANGE_BROADCAST_MAX_ROWS = 2_000_000
 
+# Keys over which the log rows of one bucket are spread when they are shuffled.
+RANGE_SALTS = 16
+
 # Bits of an IPv4 number dropped to form the equi-join bucket of the range join.
 RANGE_BUCKET_BITS = 16
 
@@ -42,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
         sc.setCheckpointDir(root)

@@ -7,6 +7,8 @@ sketches across tasks, so memory per group is fixed whatever the input size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Values that a heavy-hitter sketch keeps counts of.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct(df: DataFrame, keys, column: str, alias: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -23,16 +27,16 @@ def approx_distinct(df: DataFrame, keys, column: str, alias: str, rsd: float = D
 
 def approx_quantiles(df: DataFrame, keys, column: str, quantiles, names, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     q = F.percentile_approx(column, list(quantiles), accuracy)
-    out = df.where(F.col(column).isNotNull()).groupBy(*keys).agg(q.alias("_q"))
+    out = df.groupBy(*keys).agg(q.alias("_q")).where("_q is not null")  # nulls are skipped
     return out.select(*keys, *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-def heavy_hitters(df: DataFrame, column: str, total: int, support: float = 0.0075) -> DataFrame:
-    """Values whose count exceeds ``support * total``, with their count.
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.0075, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """Values that more than ``support`` of all rows have, with their estimated
+    count, from one pass that tracks at most ``tracked`` values in memory.
 
-    Counts come from a partial (map-side combined) aggregation, which spills
-    instead of growing without bound; with exact counts every value above
-    the threshold is reported and none below it.
+    An estimate is at most 3.5 / ``tracked`` of all rows away from the count.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("est_cnt"))
-    return counts.where(F.col("est_cnt") > F.lit(support * total))
+    top = F.expr(f"approx_top_k(`{column}`, {math.ceil(1 / support)}, {tracked})")
+    found = df.agg(F.count(F.lit(1)).alias("_total"), top.alias("_top")).select("_total", F.inline("_top"))
+    return found.where(F.col("count") > F.col("_total") * support).select(F.col("item").alias(column), F.col("count").alias("est_cnt"))

@@ -25,16 +25,19 @@ UNKNOWN_AREA = "未知地区"
 CZ88_PART = " CZ88.NET"
 
 
+def _bucket(bound: str, bits: int):
+    """The bucket of a bound, which counts as the nearest IPv4 address."""
+    return F.shiftright(F.least(F.greatest(F.col(bound), F.lit(0)), F.lit(MAX_IPV4)), bits)
+
+
 def range_buckets(ranges: DataFrame, bits: int = config.RANGE_BUCKET_BITS) -> DataFrame:
     """Ranges with one row per bucket (``address >> bits``) they touch.
 
     Bounds are clamped to the IPv4 space so a bad row cannot explode; inverted
     ranges produce no bucket and so never match.
     """
-    lo = F.shiftright(F.greatest(F.col("begin_ip"), F.lit(0)), bits)
-    hi = F.shiftright(F.least(F.col("end_ip"), F.lit(MAX_IPV4)), bits)
     return ranges.where(F.col("begin_ip") <= F.col("end_ip")).select(
-        F.explode(F.sequence(lo, hi)).alias("_bucket"),
+        F.explode(F.sequence(_bucket("begin_ip", bits), _bucket("end_ip", bits))).alias("_bucket"),
         F.col("begin_ip").alias("_begin"),
         F.col("end_ip").alias("_end"),
         F.col("location").alias("_location"),
@@ -53,16 +56,13 @@ def overlapping_pairs(ranges: DataFrame, bits: int = config.RANGE_BUCKET_BITS) -
     r = ranges.select("begin_ip", "end_ip").where(F.col("begin_ip") <= F.col("end_ip"))
     a = r.select(
         F.explode(
-            F.sequence(
-                F.shiftright(F.greatest("begin_ip", F.lit(0)), bits),
-                F.shiftright(F.least("end_ip", F.lit(MAX_IPV4)), bits),
-            )
+            F.sequence(_bucket("begin_ip", bits), _bucket("end_ip", bits))
         ).alias("bucket"),
         F.col("begin_ip").alias("a_begin"),
         F.col("end_ip").alias("a_end"),
     )
     b = r.select(
-        F.shiftright(F.greatest("begin_ip", F.lit(0)), bits).alias("bucket"),
+        _bucket("begin_ip", bits).alias("bucket"),
         F.col("begin_ip").alias("b_begin"),
         F.col("end_ip").alias("b_end"),
     )
@@ -160,12 +160,8 @@ def _checked_stats(ranges: DataFrame, bits: int) -> int:
     if key is not None and key in _VALIDATED:
         return _VALIDATED[key]
     valid = ranges.where(F.col("begin_ip") <= F.col("end_ip"))
-    span = (
-        F.shiftright(F.least(F.col("end_ip"), F.lit(MAX_IPV4)), bits)
-        - F.shiftright(F.greatest(F.col("begin_ip"), F.lit(0)), bits)
-        + 1
-    )
-    spans = valid.select(F.lit("buckets").alias("what"), F.greatest(span, F.lit(0)).alias("n"))
+    span = _bucket("end_ip", bits) - _bucket("begin_ip", bits) + 1
+    spans = valid.select(F.lit("buckets").alias("what"), span.alias("n"))
     # Existence is enough: one pair fails the check, however many there are.
     overlaps = overlapping_pairs(ranges, bits).limit(1).select(
         F.lit("overlaps").alias("what"), F.lit(1).cast("bigint").alias("n")
@@ -207,30 +203,20 @@ def geolocate(
     else:
         n_dim = range_buckets(ranges, bits).count()
     dim = range_buckets(ranges, bits)
-    if n_dim <= broadcast_max_rows:
-        return _attach(df, F.broadcast(dim), ip_col, bits)
-    # Large range table: look up each distinct address once (a shuffle of
-    # addresses, not of log rows), then join the small result back by address.
-    ips = df.select(F.col(ip_col).alias("_ip")).distinct()
-    located = _attach(ips, dim, "_ip", bits).select(
-        "_ip", F.col("location").alias("_loc"), F.col("area").alias("_area2")
-    )
-    out = df.join(located, df[ip_col].eqNullSafe(located["_ip"]), "left")
-    return out.withColumn("location", F.coalesce("_loc", F.lit(UNKNOWN_LOCATION))).withColumn(
-        "area", F.coalesce("_area2", F.lit(UNKNOWN_AREA))
-    ).drop("_ip", "_loc", "_area2")
+    return _attach(df, dim, ip_col, bits, n_dim <= broadcast_max_rows)
 
 
-def _attach(df: DataFrame, dim: DataFrame, ip_col: str, bits: int) -> DataFrame:
+def _attach(df: DataFrame, dim: DataFrame, ip_col: str, bits: int, small: bool) -> DataFrame:
+    """The lookup, alike for batches and streams. A small range table is sent
+    to every task. Otherwise both sides are shuffled by bucket, and each bucket
+    is spread over ``RANGE_SALTS`` keys, since one client can send much of a log."""
+    salts = 1 if small else config.RANGE_SALTS
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int") if salts > 1 else F.lit(0)
     num = on_columns(ip_to_number, ip_col)
-    keyed = df.select("*", num.alias("_ipnum")).select("*", F.shiftright("_ipnum", bits).alias("_key"))
-    joined = keyed.join(
-        dim,
-        (keyed["_key"] == dim["_bucket"])
-        & (keyed["_ipnum"] >= dim["_begin"])
-        & (keyed["_ipnum"] <= dim["_end"]),
-        "left",
-    )
+    keyed = df.select("*", num.alias("_ipnum")).select("*", F.shiftright("_ipnum", bits).alias("_key"), salt.alias("_part"))
+    dim = F.broadcast(dim) if small else dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    same = (keyed["_key"] == dim["_bucket"]) & (keyed["_ipnum"] >= dim["_begin"]) & (keyed["_ipnum"] <= dim["_end"])
+    joined = keyed.join(dim, same if small else same & (keyed["_part"] == dim["_salt"]), "left")
     hit = dim["_begin"].isNotNull()
     return joined.select(
         *[keyed[c] for c in df.columns],

@@ -26,9 +26,10 @@ def parse_orders(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the six order fields (strings), ``day``, ``paid``, ``amount`` and
     ``is_valid``. Nothing is dropped."""
     value = F.col(value_col)
-    o = order_struct(value)
-    fields = [o[f].alias(f) for f in ORDER_FIELDS]
-    with_fields = messages.select("*", *fields)
+    # A generator's output is computed once; a plain column would be copied, and
+    # the message parsed again, wherever a field is used.
+    parsed = messages.select("*", F.inline(F.array(F.struct(order_struct(value).alias("_order")))))
+    with_fields = parsed.select(*messages.columns, *(F.col("_order")[f].alias(f) for f in ORDER_FIELDS))
     paid = is_paid(F.col("flag"))
     return with_fields.select(
         "*",

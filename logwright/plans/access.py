@@ -104,9 +104,9 @@ def top_urls_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     """The ``k`` most requested URLs of each day."""
     counts = (
         _hits(spark, data_dir)
-        .where(F.col("url").isNotNull())
         .groupBy("file_day", "url")
-        .agg(F.count(F.lit(1)).alias("hits"))
+        .agg(F.count("url").alias("hits"))
+        .where("hits > 0")  # after grouping, so that the parsing is not repeated in a filter
     )
     top = top_k_per_group(counts, k, ["file_day"], [F.col("hits").desc(), F.col("url").asc()])
     return top.select("file_day", "rank", "url", "hits")
@@ -130,12 +130,12 @@ def error_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Server error (5xx) rate per local minute."""
     return (
         _hits(spark, data_dir)
-        .where(F.col("format_time").isNotNull())
         .groupBy(F.col("format_time").alias("minute"))
         .agg(
-            F.count(F.lit(1)).alias("hits"),
+            F.count("format_time").alias("hits"),
             F.count_if(F.col("status").between(500, 599)).alias("error_hits"),
         )
+        .where("hits > 0")  # after grouping, so that the parsing is not repeated in a filter
         .withColumn("error_rate", share("error_hits", "hits"))
     )
 

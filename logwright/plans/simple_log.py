@@ -76,8 +76,7 @@ def page_views_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page ids holding more than about 1% of valid lines, with their counts."""
     pages = with_page_id(valid_simple_log(table(spark, data_dir, "simple_lines")))
-    total = pages.count()
-    return approx.heavy_hitters(pages, "page_id", total).select("page_id", "est_cnt")
+    return approx.heavy_hitters(pages, "page_id")
 
 
 # ---------------------------------------------------------------- reference SQL
