@@ -8,16 +8,17 @@ full shingle sets, and confirmed links are joined into groups.
 
 Groups of copies stay cheap. Texts with equal sets are one node from the start.
 Within a bucket, a first pass checks only a spanning forest of the most similar
-pairs; a second pass checks the remaining candidate pairs between nodes that
-the first did not join. Every candidate pair is thus checked, or its two texts
-are in one group already. Buckets too large for a task are split into blocks,
-and each pair of blocks is a task of its own.
+pairs. A second pass looks at the clusters that the first left in several
+groups and confirms, inside its tasks, the links still missing between them.
+Every candidate pair is thus checked, or its two texts are in one group
+already. Buckets and clusters too large for a task are split into blocks, and
+every two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ BANDS, ROWS = 25, 5  # at the threshold a pair shares no band once in two millio
 BATCH = 25  # signature values compared at a time
 MISS = 1e-6  # a pair goes once its similarity reaches the threshold less probably than this
 BLOCK = 1024  # texts of a bucket in one block
+BLOCK_SHINGLES = 2_000_000  # shingles of a cluster in one block
+GROUP = ["bucket", "block_a", "block_b"]
 
 _SEEDS = np.random.default_rng(77).integers(0, 1 << 32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
 
@@ -125,7 +128,7 @@ def _matches(signatures: np.ndarray, one: np.ndarray, bounds: list[tuple[int, in
     return total
 
 
-def _forest(ids: np.ndarray, groups: np.ndarray, signatures: np.ndarray, bounds) -> tuple[list, list]:
+def _forest(ids: np.ndarray, signatures: np.ndarray, bounds: list) -> tuple[list, list]:
     """A spanning forest of the candidate pairs, most similar pairs first."""
     left = np.arange(len(ids))
     best, near, at = np.full(len(ids), -1, np.int32), np.zeros(len(ids), np.int64), 0
@@ -142,69 +145,85 @@ def _forest(ids: np.ndarray, groups: np.ndarray, signatures: np.ndarray, bounds)
     return a, b
 
 
-def _across(ids: np.ndarray, groups: np.ndarray, signatures: np.ndarray, bounds) -> tuple[list, list]:
-    """All candidate pairs whose texts are in different groups."""
-    a, b = [], []
-    if (groups == groups[0]).all():
-        return a, b
-    for i in range(len(ids) - 1):
-        other = np.flatnonzero(groups[i + 1 :] != groups[i]) + i + 1
-        if len(other):
-            found = other[_matches(signatures[other], signatures[i], bounds) >= 0]
-            a += [ids[i]] * len(found)
-            b += ids[found].tolist()
-    return a, b
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by group, in tables that no group straddles."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        rest = pa.concat_tables([rest, table]) if rest is not None else table
+        cut = int(_begins(rest)[-1]) if rest.num_rows else 0
+        if cut:
+            yield rest.slice(0, cut)
+            rest = rest.slice(cut)
+    if rest is not None and rest.num_rows:
+        yield rest
 
 
-def _compare(pick: Callable) -> Callable:
-    """Candidate pairs of buckets that arrive sorted, each whole in one task."""
-    bounds = least_matches()
+def _pairs(a: list, b: list) -> pa.RecordBatch:
+    a, b = np.array(a, np.int64), np.array(b, np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
+def _signatures(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rest = pa.concat_tables([rest, table]) if rest is not None else table
-            cut = _last_begin(rest)
-            if cut:
-                yield from bucket_pairs(rest.slice(0, cut))
-                rest = rest.slice(cut)
-        if rest is not None and rest.num_rows:
-            yield from bucket_pairs(rest)
-
-    def bucket_pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def _bucket_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every bucket, pairs that join all its texts that candidates join."""
+    bounds = least_matches()
+    for table in _whole_groups(batches):
         begin = np.concatenate([_begins(table), [table.num_rows]])
-        ids, groups = table.column("id").to_numpy(), table.column("grp").to_numpy()
-        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
-        a, b = [], []
-        size = np.diff(begin)
-        two = begin[:-1][(size == 2)]
-        two = two[groups[two] != groups[two + 1]]
-        alive = np.ones(len(two), bool)
-        same = signatures[two] == signatures[two + 1]
+        ids, signatures, size = table.column("id").to_numpy(), _signatures(table), np.diff(begin)
+        two = begin[:-1][size == 2]
+        same, alive = signatures[two] == signatures[two + 1], np.ones(len(two), bool)
         for n, least in bounds:
             alive &= np.count_nonzero(same[:, :n], axis=1) >= least
-        a += ids[two[alive]].tolist()
-        b += ids[two[alive] + 1].tolist()
+        a, b = ids[two[alive]].tolist(), ids[two[alive] + 1].tolist()
         for s, e in zip(begin[:-1][size > 2].tolist(), begin[1:][size > 2].tolist()):
-            more = pick(ids[s:e], groups[s:e], signatures[s:e], bounds)
+            more = _forest(ids[s:e], signatures[s:e], bounds)
             a += more[0]
             b += more[1]
-        if a:
-            a, b = np.array(a, np.int64), np.array(b, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        yield _pairs(a, b)
 
-    return pairs
 
+def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every cluster, links between texts that no link has joined yet.
 
-def _begins(table: pa.Table) -> np.ndarray:
-    """Rows at which a bucket begins."""
-    keys = np.stack([table.column(c).to_numpy() for c in ("bucket", "block_a", "block_b")])
-    return np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+    Candidate pairs are confirmed on the full sets at once. A link joins the
+    groups of its texts, and pairs within a group need no check.
+    """
+    bounds = least_matches()
+    for table in _whole_groups(batches):
+        begin = np.concatenate([_begins(table), [table.num_rows]])
+        all_ids, all_groups, signatures = table.column("id").to_numpy(), table.column("grp").to_numpy(), _signatures(table)
+        blobs = table.column("shingles").to_pylist()
+        a, b = [], []
+        for s, e in zip(begin[:-1].tolist(), begin[1:].tolist()):
+            ids, groups = all_ids[s:e], all_groups[s:e].copy()
+            sizes = np.array([len(x) // 8 for x in blobs[s:e]])
+            start = np.concatenate([[0], np.cumsum(sizes)])
+            values, codes = np.unique(np.frombuffer(b"".join(blobs[s:e]), np.uint64), return_inverse=True)
+            held = np.zeros(len(values), np.uint8)
+            for i in range(e - s - 1):
+                other = np.flatnonzero(groups[i + 1 :] != groups[i]) + i + 1
+                other = other[_matches(signatures[s + other], signatures[s + i], bounds) >= 0]
+                if not len(other):
+                    continue
+                held[codes[start[i] : start[i + 1]]] = 1
+                shared = np.add.reduceat(held[codes[start[i + 1] :]], start[i + 1 : -1] - start[i + 1], dtype=np.int64)[other - i - 1]
+                held[codes[start[i] : start[i + 1]]] = 0
+                for j in other[100 * shared >= PERCENT * (sizes[i] + sizes[other] - shared)].tolist():
+                    if groups[j] != groups[i]:
+                        a.append(ids[i])
+                        b.append(ids[j])
+                        groups[groups == groups[j]] = groups[i]
+        yield _pairs(a, b)
 
 
-def _last_begin(table: pa.Table) -> int:
-    return int(_begins(table)[-1]) if table.num_rows else 0
+def _begins(table: pa.Table) -> np.ndarray:
+    """Rows at which a group begins."""
+    keys = np.stack([table.column(c).to_numpy() for c in GROUP])
+    return np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,28 +237,44 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _buckets(nodes: DataFrame, work: Workspace) -> DataFrame:
-    """The members of every bucket of two or more nodes: ``(bucket, block_a,
-    block_b, id)``. Of buckets with the same members, one stays."""
-    bands = nodes.select("id", F.explode("bands").alias("bucket"))
-    sizes = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
-    kept = sizes.where("size > 1").groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Rows with ``bucket``, ``id`` and a number of ``blocks``, dealt out so
+    that any two rows of a bucket meet in one task: a bucket of one block is a
+    group; of a larger one, every two blocks are."""
     own = F.pmod(F.xxhash64("id", F.lit(5)), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))))
-    return work.store(
-        bands.join(kept.select("bucket", blocks.alias("blocks")), "bucket")
-        .withColumn("own", own)
-        .select("bucket", "own", other.alias("other"), "id")
-        .select("bucket", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "id")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
+    dealt = rows.withColumn("own", own).withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(others)))
+    return (
+        dealt.withColumn("block_a", F.least("own", "other")).withColumn("block_b", F.greatest("own", "other"))
+        .drop("blocks", "own", "other")
     )
 
 
-def _candidates(buckets: DataFrame, nodes: DataFrame, pick: Callable) -> DataFrame:
-    """``nodes`` has ``id``, ``grp`` and ``signature``."""
-    key = ["bucket", "block_a", "block_b"]
-    rows = buckets.join(nodes, "id").select(*key, "id", "grp", "signature")
-    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare(pick), "a bigint, b bigint").distinct()
+def _first_pairs(nodes: DataFrame) -> DataFrame:
+    """Candidate pairs that join all texts which candidate pairs of any bucket
+    join. Of buckets with the same members, one is compared."""
+    bands = nodes.select("id", F.explode("bands").alias("bucket"))
+    sizes = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
+    kept = sizes.where("size > 1").groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")
+    rows = _in_blocks(bands.join(kept.select("bucket", blocks), "bucket")).join(nodes.select("id", "signature"), "id")
+    return rows.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(_bucket_forests, "a bigint, b bigint").distinct()
+
+
+def _other_links(first: DataFrame, joined: DataFrame, nodes: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+    """The links that are missing between groups of ``joined``. Every candidate
+    pair lies within one cluster, a component of the ``first`` pairs."""
+    clusters = connected_components(first, work).select(F.col("node").alias("id"), F.col("component").alias("bucket"))
+    rows = work.store(
+        clusters.join(joined.withColumnRenamed("node", "id"), "id", "left")
+        .join(nodes.select("id", "n_shingles"), "id")
+        .select("id", "bucket", F.coalesce("component", "id").alias("grp"), "n_shingles")
+    )
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    several = rows.groupBy("bucket").agg(blocks, F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
+    dealt = _in_blocks(rows.join(several.select("bucket", "blocks"), "bucket"))
+    full = dealt.join(nodes.select("id", "signature"), "id").join(sets, "id").select(*GROUP, "id", "grp", "signature", "shingles")
+    return full.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(_links_across, "a bigint, b bigint")
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -273,17 +308,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         features.join(classes.select(*same, F.col("node").alias("id")), ["id", *same], "left_semi")
         .select("id", "bands", "signature", *same).dropDuplicates(["id", *same])
     )
-    buckets = _buckets(nodes, work)
 
-    first = work.store(_candidates(buckets, nodes.select("id", F.col("id").alias("grp"), "signature"), _forest))
+    first = work.store(_first_pairs(nodes))
     wanted = first.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = work.store(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, "id bigint, shingles binary"))
     links = work.store(_links(first, sets))
     joined = work.store(connected_components(links, work))
-
-    grouped = nodes.join(wanted, "id", "left_semi").join(joined.withColumnRenamed("node", "id"), "id", "left")
-    rest = _candidates(buckets, grouped.select("id", F.coalesce("component", "id").alias("grp"), "signature"), _across)
-    more = work.store(_links(rest.join(first, ["a", "b"], "left_anti"), sets))
+    more = work.store(_other_links(first, joined, nodes, sets, work))
     several = members.groupBy("id").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last").select("id", "b")
     repeated = members.join(several, "id").select(F.col("node").alias("a"), "b")
     groups = connected_components(links.unionByName(more).unionByName(repeated), work)
