@@ -99,6 +99,19 @@ def latest_visits(enriched: DataFrame, day_col: str = "day", keys: Sequence[str]
     return best.select(*STORED_COLUMNS, "ua", "day")
 
 
+def latest_hits(timed: DataFrame, day_col: str = "day") -> DataFrame:
+    """One row per visit and day of parsed lines that have a ``format_time``.
+
+    Region, browser, system and row key follow from a visit's identity, so the
+    row that ``latest_visits`` would keep is found from the other columns alone
+    and only that row needs to be enriched.
+    """
+    own = ["format_time", "method", "protocol", "status", "bytes_sent"]
+    ranked = F.struct(*[F.col(c).cast("string").alias(c) for c in own])
+    best = timed.groupBy(F.col(day_col).alias("day"), *VISIT_KEY).agg(F.max(ranked).alias("_best"))
+    return best.select("day", *VISIT_KEY, *[F.col(f"_best.{c}").cast(_TYPES.get(c, "string")).alias(c) for c in own])
+
+
 def merge_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Union two visit tables (with ``ua`` and ``day``) and keep, per visit
     identity and day, the higher-ranked row. Associative and idempotent, so

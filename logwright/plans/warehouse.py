@@ -3,34 +3,37 @@
 ``load_access_day`` is the rerunnable daily load. ``backfill_days`` loads
 every day of a log in one job and can resume, ``upsert_visits`` merges newly
 arrived lines. Reports read one day's partition with only the columns they
-need. The job functions at the bottom load a fresh table from the input
-folder and then run the report on it.
+need. The job functions at the bottom read the table at ``root``, or load a
+fresh one from the input folder if none is given.
 """
 
 from __future__ import annotations
 
-import uuid
 import warnings
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwright.config import DAY_PATTERN, check_day, checkpoint_root, run_folder
+from logwright.config import DAY_PATTERN, check_day, run_folder
 from logwright.functions.pages import page_id
-from logwright.operators.access_log import access_log_rejects, enrich_access_log, is_access_line
+from logwright.operators.access_log import is_access_line, parse_access_log, with_format_time, with_user_agent
+from logwright.operators.geo import geolocate, with_region
 from logwright.operators.topk import top_k, top_k_per_group
 from logwright.operators.visits import (
     FAMILY,
     STORED_COLUMNS,
     VISIT_COLUMNS,
+    VISIT_KEY,
     VISIT_TABLE_SCHEMA,
     first_per_rowkey,
     from_cells,
+    latest_hits,
     latest_visits,
     merge_visits,
     to_cells,
+    with_row_key,
 )
 from logwright.plans.common import delete_own_folder, latest_file_day, path_exists, table
 from logwright.sources.daytable import read_day, read_days, write_day, write_days, write_empty_days
@@ -39,6 +42,22 @@ from logwright.plans.sql_common import DAY_VISITS_CTE, LATEST_DAY_VISITS_CTE, pa
 
 # ----------------------------------------------------------------- loading
 
+REJECTS_SCHEMA = "value string, file_day string, day string"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # the partition of rows whose day is null
+
+
+def visits_of(lines: DataFrame, ranges: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The visits in access ``lines``: one row per visit and ``file_day``.
+
+    Repeated requests collapse before region, browser and row key are added, so
+    the shuffle moves parsed fields only. ``keys`` merges visits further, as in
+    ``latest_visits``.
+    """
+    latest = latest_hits(with_format_time(parse_access_log(lines)), "file_day")
+    visits = with_row_key(with_user_agent(with_region(geolocate(latest, ranges, "ip"))))
+    visits = visits.select(*STORED_COLUMNS, "ua", "day")
+    return visits if keys is None else latest_visits(visits, keys=keys)
+
 
 def load_access_day(
     spark: SparkSession,
@@ -54,15 +73,13 @@ def load_access_day(
 
     The line's own time is not filtered: late lines stay in their file's day.
     ``keys=["rowkey"]`` merges visits that share a row key, as a keyed store
-    would. Unreadable lines go to ``rejects_path/day=<day>``.
+    would. Unreadable lines replace those in ``rejects_path/day=<day>``.
     """
     check_day(day)
     day_lines = lines.where(F.col("file_day") == F.lit(day))
-    enriched = enrich_access_log(day_lines, ranges)
-    visits = latest_visits(enriched, day_col="file_day", keys=keys)
-    write_day(visits, root, day)
+    write_day(visits_of(day_lines, ranges, keys), root, day)
     if rejects_path:
-        access_log_rejects(day_lines).write.mode("overwrite").parquet(f"{rejects_path}/day={day}")
+        _replace_rejects(spark, _rejects(day_lines), rejects_path, [day])
 
 
 def _well_formed(by_day: dict) -> dict:
@@ -70,10 +87,50 @@ def _well_formed(by_day: dict) -> dict:
     whose lines cannot be loaded."""
     bad = sorted(str(d) for d in by_day if d is None or not DAY_PATTERN.fullmatch(d))
     if bad:
-        warnings.warn(f"skipping log days that are not eight digits: {bad[:10]}", stacklevel=3)
+        warnings.warn(f"not loading log days that are not eight digits: {bad[:10]}", stacklevel=3)
     return {d: n for d, n in by_day.items() if d is not None and DAY_PATTERN.fullmatch(d)}
 
 
+def _partition_day() -> Column:
+    """``file_day`` where it can name a partition, else null."""
+    return F.when(F.col("file_day").rlike(r"^[0-9]{8}\z"), F.col("file_day"))
+
+
+def _rejects(lines: DataFrame) -> DataFrame:
+    """Lines that cannot be loaded: unreadable ones, and those without a
+    well-formed day, whose ``day`` is null."""
+    lost = ~is_access_line(F.col("value")) | _partition_day().isNull()
+    return lines.where(lost).select("value", "file_day", _partition_day().alias("day"))
+
+
+def _write_rejects(rejects: DataFrame, path: str) -> None:
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def _replace_rejects(spark: SparkSession, rejects: DataFrame, path: str, days: Sequence[str]) -> None:
+    """Store the rejects of ``days`` in place of all their earlier ones, also
+    where a day has none any more."""
+    for day in days:
+        if path_exists(spark, f"{path}/day={day}"):
+            empty = spark.createDataFrame([], "value string, file_day string")
+            empty.write.mode("overwrite").parquet(f"{path}/day={day}")
+    _write_rejects(rejects, path)
+
+
+def _merge_rejects(spark: SparkSession, lines: DataFrame, path: str, days: Sequence[str]) -> None:
+    """Add the rejects of a batch of lines to the stored ones. Nothing but its
+    text tells such a line apart, so each is kept once a day and a repeated
+    batch adds none."""
+    rejects = _rejects(lines)
+    if path_exists(spark, path):
+        stored = spark.read.schema(REJECTS_SCHEMA).parquet(path)
+        rejects = rejects.unionByName(stored.where(F.col("day").isin(list(days)) | F.col("day").isNull()))
+    stage = run_folder(spark, "rejects-stage")
+    rejects.distinct().write.parquet(stage)
+    _write_rejects(spark.read.schema(REJECTS_SCHEMA).parquet(stage), path)
+    delete_own_folder(spark, stage)
+
+
 def backfill_days(
     spark: SparkSession,
     lines: DataFrame,
@@ -89,11 +146,17 @@ def backfill_days(
     whose lines are all unreadable gets an empty partition. With
     ``state_path`` each finished group of days is recorded there, and a
     rerun with the same ``state_path`` reloads only unfinished days. Visits
-    are de-duplicated within a day, never across days. Returns the loaded days.
+    are de-duplicated within a day, never across days. Unreadable lines replace
+    those in ``rejects_path/day=<day>``, as in ``load_access_day``; lines
+    whose day is not eight digits go to the partition without a day. Returns
+    the loaded days.
     """
     # Lines per day read only the dictionary-encoded day column, no parsing.
-    totals = {r["file_day"]: r["count"] for r in lines.groupBy("file_day").count().collect()}
-    totals = _well_formed(totals)
+    counts = {r["file_day"]: r["count"] for r in lines.groupBy("file_day").count().collect()}
+    totals = _well_formed(counts)
+    if rejects_path:
+        dayless = lines.where(_partition_day().isNull()) if len(totals) < len(counts) else lines.limit(0)
+        _replace_rejects(spark, _rejects(dayless), rejects_path, [NO_DAY])
     done: set[str] = set()
     if state_path:
         try:
@@ -105,9 +168,8 @@ def backfill_days(
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
         group_lines = lines.where(F.col("file_day").isin(group))
-        enriched = enrich_access_log(group_lines, ranges)
-        write_days(latest_visits(enriched, day_col="file_day"), root)
-        unreadable = _write_rejects(spark, group_lines, rejects_path, group)
+        write_days(visits_of(group_lines, ranges), root)
+        unreadable = _count_rejects(spark, group_lines, rejects_path, group)
         write_empty_days(spark, root, _days_without_readable_lines(lines, totals, unreadable, group))
         if state_path:
             spark.createDataFrame([(d,) for d in group], "day string").write.mode("append").parquet(state_path)
@@ -129,26 +191,15 @@ def _days_without_readable_lines(lines: DataFrame, totals, unreadable, days) ->
     return [d for d in candidates if d not in readable]
 
 
-def _write_rejects(spark: SparkSession, lines: DataFrame, rejects_path: str | None, days) -> dict[str, int]:
-    """Write unreadable lines of ``days`` (partitioned by day) and return their
-    count per day. Without a rejects path the counts come from a pass that
-    only tests readability."""
-    rejects = access_log_rejects(lines).select("value", "file_day")
-    if not rejects_path:
-        counted = rejects.groupBy("file_day").count().collect()
-        return {r["file_day"]: r["count"] for r in counted}
-    (
-        rejects.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_day")
-        .parquet(rejects_path)
-    )
-    if not path_exists(spark, rejects_path):
-        return {}
-    stored = spark.read.schema("value string, file_day string").parquet(rejects_path)
-    # A count over a partition column is answered from Parquet footers.
-    counted = stored.where(F.col("file_day").isin(list(days))).groupBy("file_day").count().collect()
-    return {r["file_day"]: r["count"] for r in counted}
+def _count_rejects(spark: SparkSession, lines: DataFrame, rejects_path: str | None, days) -> dict[str, int]:
+    """Unreadable lines per day of ``days``, stored at ``rejects_path`` if
+    given. Without it the counts come from a pass that only tests readability."""
+    rejects = _rejects(lines)
+    if rejects_path:
+        _replace_rejects(spark, rejects, rejects_path, days)
+        # A count over a partition column is answered from Parquet footers.
+        rejects = spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path).where(F.col("day").isin(list(days)))
+    return {r["day"]: r["count"] for r in rejects.groupBy("day").count().collect()}
 
 
 def upsert_visits(
@@ -166,24 +217,22 @@ def upsert_visits(
     rewritten, so re-applying a batch changes nothing. The merged days are
     staged in the shared checkpoint folder before they replace the
     partitions, because a table cannot be overwritten while it is read.
-    Unreadable lines are appended to ``rejects_path`` for every applied
-    batch (they have no identity to merge on). Returns the touched days.
+    Unreadable lines, and lines whose day is not eight digits, are merged into
+    ``rejects_path`` once each. Returns the touched days.
     """
     days = sorted(_well_formed({r[0]: 0 for r in batch_lines.select("file_day").distinct().collect()}))
-    batch_lines = batch_lines.where(F.col("file_day").isin(days))
-    if rejects_path and days:
-        access_log_rejects(batch_lines).write.mode("append").partitionBy("file_day").parquet(rejects_path)
+    if rejects_path:
+        _merge_rejects(spark, batch_lines, rejects_path, days)
     if not days:
         return []
-    incoming = latest_visits(enrich_access_log(batch_lines, ranges), day_col="file_day")
+    incoming = visits_of(batch_lines.where(F.col("file_day").isin(days)), ranges)
     if not path_exists(spark, root):
         # Nothing stored yet: the batch's visits are the table.
         write_days(incoming, root)
         return days
     stored = read_days(spark, root).where(F.col("day").isin(days))
-    merged = merge_visits(stored, incoming)
-    stage = f"{checkpoint_root(spark)}/logwright/upsert-stage-{uuid.uuid4().hex[:12]}"
-    merged.write.parquet(stage)
+    stage = run_folder(spark, "upsert-stage")
+    merge_visits(stored, incoming).write.parquet(stage)
     write_days(spark.read.schema(VISIT_TABLE_SCHEMA).parquet(stage), root)
     delete_own_folder(spark, stage)
     return days
@@ -257,8 +306,13 @@ def day_tsv_lines(visits: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- jobs
 
 
-def _loaded_day(spark: SparkSession, data_dir: str, day: str | None, keys=None) -> tuple[str, str]:
-    """Load one day of the input log into a fresh visit table; returns (root, day)."""
+def _loaded_day(spark: SparkSession, data_dir: str, day: str | None, root: str | None = None, keys=None) -> tuple[str, str]:
+    """The visit table and the day that a report reads. That is the table at
+    ``root`` and by default its latest day with visits; without it, one day of the
+    input log is loaded into a fresh table first."""
+    if root is not None:
+        day = day or read_days(spark, root, ["day"]).agg(F.max("day")).first()[0]
+        return root, check_day(day)
     lines = table(spark, data_dir, "access_lines")
     day = check_day(day or latest_file_day(lines))
     folder = run_folder(spark, "visits")
@@ -269,89 +323,96 @@ def _loaded_day(spark: SparkSession, data_dir: str, day: str | None, keys=None)
     return f"{folder}/table", day
 
 
-def _loaded_all_days(spark: SparkSession, data_dir: str) -> str:
-    folder = run_folder(spark, "visits")
-    backfill_days(
-        spark, table(spark, data_dir, "access_lines"), table(spark, data_dir, "ip_ranges"),
-        f"{folder}/table", rejects_path=f"{folder}/rejects", state_path=f"{folder}/_state",
-    )
-    return f"{folder}/table"
-
-
 def access_day_load(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Load one day (default: the latest) and return its stored visits."""
     root, day = _loaded_day(spark, data_dir, day)
     return read_day(spark, root, day, VISIT_COLUMNS)
 
 
-def multi_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every day of the log in one run and return the whole table."""
-    return read_days(spark, _loaded_all_days(spark, data_dir), VISIT_COLUMNS)
+def multi_day_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load every day of the log in one run and return the whole table.
+
+    ``folder`` holds the ``table``, its ``rejects`` and the progress. After a
+    failure, a run with the same folder loads only the unfinished days; by
+    default every run has a new one."""
+    folder = folder or run_folder(spark, "visits")
+    backfill_days(
+        spark, table(spark, data_dir, "access_lines"), table(spark, data_dir, "ip_ranges"),
+        f"{folder}/table", rejects_path=f"{folder}/rejects", state_path=f"{folder}/_state",
+    )
+    return read_days(spark, f"{folder}/table", VISIT_COLUMNS)
 
 
-def all_day_visits(spark: SparkSession, data_dir: str, root: str | None, columns: Sequence[str]) -> DataFrame:
-    """Visits of every day: read from the table at ``root`` when given,
-    otherwise derived from the log in the same pass as the report (the same
-    rows a backfill would store, without writing them)."""
-    if root is not None:
-        return read_days(spark, root, list(columns))
-    lines = table(spark, data_dir, "access_lines").where(F.col("file_day").rlike(r"^[0-9]{8}\z"))
-    enriched = enrich_access_log(lines, table(spark, data_dir, "ip_ranges"))
-    return latest_visits(enriched, day_col="file_day").select(*columns)
+def _log_visit_counts(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """Visits (``visits``) per ``day`` and parsed ``column`` of the input log.
+
+    They are the visits that a backfill would store. Only their identity is
+    needed to count them, so region or browser can be added to the counts.
+    Lines whose day is not eight digits belong to no day and are left out."""
+    lines = table(spark, data_dir, "access_lines").where(_partition_day().isNotNull())
+    visits = parse_access_log(lines).select(F.col("file_day").alias("day"), *VISIT_KEY).distinct()
+    return visits.groupBy("day", column).agg(F.count(F.lit(1)).alias("visits"))
 
 
 def region_visits_all_days(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Visits per region for every day of the visit table."""
-    visits = all_day_visits(spark, data_dir, root, ["day", "country", "province"])
-    return visit_counts(visits, ["day", "country", "province"])
+    """Visits per region and day, of the visit table at ``root`` or the log."""
+    keys = ["day", "country", "province"]
+    if root is not None:
+        return visit_counts(read_days(spark, root, keys), keys)
+    counts = _log_visit_counts(spark, data_dir, "ip")
+    located = with_region(geolocate(counts, table(spark, data_dir, "ip_ranges"), "ip"))
+    return located.groupBy(*keys).agg(F.sum("visits").alias("cnt"))
 
 
 def browser_daily_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Visits per browser for every day of the visit table."""
-    visits = all_day_visits(spark, data_dir, root, ["day", "browser_name"])
-    return visit_counts(visits, ["day", "browser_name"])
+    """Visits per browser and day, of the visit table at ``root`` or the log."""
+    keys = ["day", "browser_name"]
+    if root is not None:
+        return visit_counts(read_days(spark, root, keys), keys)
+    counts = with_user_agent(_log_visit_counts(spark, data_dir, "ua"))
+    return counts.groupBy(*keys).agg(F.sum("visits").alias("cnt"))
 
 
-def top_regions_report(spark: SparkSession, data_dir: str, day: str | None = None, k: int = 10) -> DataFrame:
+def top_regions_report(spark: SparkSession, data_dir: str, day: str | None = None, k: int = 10, root: str | None = None) -> DataFrame:
     """The ``k`` most visited (country, province) pairs of one loaded day."""
-    root, day = _loaded_day(spark, data_dir, day)
+    root, day = _loaded_day(spark, data_dir, day, root)
     return top_regions(read_day(spark, root, day, ["country", "province"]), k)
 
 
-def top_browsers_report(spark: SparkSession, data_dir: str, day: str | None = None, k: int = 10) -> DataFrame:
+def top_browsers_report(spark: SparkSession, data_dir: str, day: str | None = None, k: int = 10, root: str | None = None) -> DataFrame:
     """The ``k`` browsers with most visits on one loaded day."""
-    root, day = _loaded_day(spark, data_dir, day)
+    root, day = _loaded_day(spark, data_dir, day, root)
     return top_browsers(read_day(spark, root, day, ["browser_name"]), k)
 
 
-def top_browsers_sql(spark: SparkSession, data_dir: str, day: str | None = None, k: int = 10) -> DataFrame:
+def top_browsers_sql(spark: SparkSession, data_dir: str, day: str | None = None, k: int = 10, root: str | None = None) -> DataFrame:
     """The browser report as a SQL query over the loaded day."""
-    root, day = _loaded_day(spark, data_dir, day)
+    root, day = _loaded_day(spark, data_dir, day, root)
     view = f"visits_{day}"
     return sql_report(read_day(spark, root, day, ["browser_name"]), view, TOP_BROWSERS_SQL.format(view=view, k=int(k)))
 
 
-def region_visit_counts(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def region_visit_counts(spark: SparkSession, data_dir: str, day: str | None = None, root: str | None = None) -> DataFrame:
     """Visits per (country, province) of one loaded day, all groups."""
-    root, day = _loaded_day(spark, data_dir, day)
+    root, day = _loaded_day(spark, data_dir, day, root)
     return visits_by_region(read_day(spark, root, day, ["country", "province"]))
 
 
-def day_table_preview(spark: SparkSession, data_dir: str, day: str | None = None, n: int = 5) -> DataFrame:
+def day_table_preview(spark: SparkSession, data_dir: str, day: str | None = None, n: int = 5, root: str | None = None) -> DataFrame:
     """The first ``n`` rows of one loaded day in row-key order."""
-    root, day = _loaded_day(spark, data_dir, day)
+    root, day = _loaded_day(spark, data_dir, day, root)
     return preview_rows(read_day(spark, root, day, VISIT_COLUMNS), n)
 
 
-def _day_cells(spark: SparkSession, data_dir: str, day: str | None, family: str) -> DataFrame:
-    root, day = _loaded_day(spark, data_dir, day)
+def _day_cells(spark: SparkSession, data_dir: str, day: str | None, family: str, root: str | None) -> DataFrame:
+    root, day = _loaded_day(spark, data_dir, day, root)
     visits = first_per_rowkey(read_day(spark, root, day, STORED_COLUMNS))
     return to_cells(visits, family)
 
 
-def day_table_to_cells(spark: SparkSession, data_dir: str, day: str | None = None, family: str = FAMILY) -> DataFrame:
+def day_table_to_cells(spark: SparkSession, data_dir: str, day: str | None = None, family: str = FAMILY, root: str | None = None) -> DataFrame:
     """One loaded day as one row per row key and stored field."""
-    return _day_cells(spark, data_dir, day, family)
+    return _day_cells(spark, data_dir, day, family, root)
 
 
 def cells_to_day_table(
@@ -360,31 +421,31 @@ def cells_to_day_table(
     day: str | None = None,
     qualifiers: Sequence[str] = ("country", "province", "browser_name"),
     family: str = FAMILY,
+    root: str | None = None,
 ) -> DataFrame:
     """Chosen columns rebuilt from the cells of one loaded day."""
     folder = run_folder(spark, "cells")
-    _day_cells(spark, data_dir, day, family).write.parquet(folder)
+    _day_cells(spark, data_dir, day, family, root).write.parquet(folder)
     return from_cells(spark.read.parquet(folder), list(qualifiers), family)
 
 
-def day_table_tsv_export(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def day_table_tsv_export(spark: SparkSession, data_dir: str, day: str | None = None, root: str | None = None) -> DataFrame:
     """One loaded day written as headerless tab-separated lines."""
-    root, day = _loaded_day(spark, data_dir, day)
+    root, day = _loaded_day(spark, data_dir, day, root)
     lines = day_tsv_lines(read_day(spark, root, day, STORED_COLUMNS))
-    out = f"{root.rsplit('/', 1)[0]}/tsv"
-    lines.write.mode("overwrite").text(out)
+    lines.write.text(run_folder(spark, "tsv"))
     return lines
 
 
-def top_pages_per_province(spark: SparkSession, data_dir: str, day: str | None = None, k: int = 3) -> DataFrame:
+def top_pages_per_province(spark: SparkSession, data_dir: str, day: str | None = None, k: int = 3, root: str | None = None) -> DataFrame:
     """The ``k`` most visited page ids per province on one loaded day."""
-    root, day = _loaded_day(spark, data_dir, day)
+    root, day = _loaded_day(spark, data_dir, day, root)
     return province_top_pages(read_day(spark, root, day, ["province", "url"]), k)
 
 
-def os_share_report(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def os_share_report(spark: SparkSession, data_dir: str, day: str | None = None, root: str | None = None) -> DataFrame:
     """Visits per operating system on one loaded day, with shares."""
-    root, day = _loaded_day(spark, data_dir, day)
+    root, day = _loaded_day(spark, data_dir, day, root)
     return os_share(read_day(spark, root, day, ["os_name"]))
 
 

@@ -88,6 +88,65 @@ def test_backfill_matches_daily_loads_and_resumes(spark, folder):
     assert spark.read.parquet(f"{folder}/rej").count() == 1
 
 
+def _rejected(spark, path):
+    return rows(spark.read.schema("value string, day string").parquet(path))
+
+
+def test_load_and_backfill_share_their_rejects(spark, folder):
+    # "garbage" and "rubbish" are made-up unreadable lines.
+    lines, ranges, rejects = _lines(spark), _ranges(spark), f"{folder}/rejects"
+    bad = lines.unionByName(spark.createDataFrame([("rubbish", "20240305"), ("lost", "March"), ("lost", None)], lines.schema))
+    warehouse.load_access_day(spark, bad, ranges, f"{folder}/t", "20240305", rejects_path=rejects)
+    assert _rejected(spark, rejects) == [("rubbish", "20240305")]
+    with pytest.warns(UserWarning):
+        warehouse.backfill_days(spark, bad, ranges, f"{folder}/t", rejects_path=rejects)
+    assert _rejected(spark, rejects) == [("garbage", "20240307"), ("lost", None), ("lost", None), ("rubbish", "20240305")]
+    warehouse.backfill_days(spark, lines, ranges, f"{folder}/t", rejects_path=rejects)  # corrected lines
+    assert _rejected(spark, rejects) == [("garbage", "20240307")]
+
+
+def test_repeated_batch_adds_no_rejects(spark, folder):
+    lines, ranges, rejects = _lines(spark), _ranges(spark), f"{folder}/rejects"
+    for _ in range(2):
+        warehouse.upsert_visits(spark, lines, ranges, f"{folder}/t", rejects_path=rejects)
+    assert _rejected(spark, rejects) == [("garbage", "20240307")]
+
+
+def test_backfill_resumes_after_a_failure(spark, folder, monkeypatch):
+    lines, ranges = _lines(spark), _ranges(spark)
+    load = {"rejects_path": f"{folder}/rejects", "state_path": f"{folder}/state", "days_per_job": 1}
+    write, written = warehouse.write_days, []
+
+    def fail_on_second(visits, root):
+        written.append(root)
+        if len(written) == 2:
+            raise OSError("storage is gone")
+        write(visits, root)
+
+    monkeypatch.setattr(warehouse, "write_days", fail_on_second)
+    with pytest.raises(OSError):
+        warehouse.backfill_days(spark, lines, ranges, f"{folder}/t", **load)
+    assert warehouse.backfill_days(spark, lines, ranges, f"{folder}/t", **load) == ["20240306", "20240307"]
+    warehouse.backfill_days(spark, lines, ranges, f"{folder}/whole")
+    assert rows(read_days(spark, f"{folder}/t")) == rows(read_days(spark, f"{folder}/whole"))
+
+
+def test_reports_read_a_stored_table(spark, folder):
+    root = f"{folder}/t"
+    warehouse.backfill_days(spark, _lines(spark), _ranges(spark), root)
+    no_log = f"{folder}/missing"  # a report on a stored table needs no input folder
+    day = {"day": "20240305", "root": root}
+    assert rows(warehouse.top_regions_report(spark, no_log, **day)) == [(1, "中国", "北京市", 2), (2, "未知国家", None, 1)]
+    assert rows(warehouse.region_visit_counts(spark, no_log, **day)) == [("中国", "北京市", 2), ("未知国家", None, 1)]
+    assert rows(warehouse.region_visits_all_days(spark, no_log, root)) == [
+        ("20240305", "中国", "北京市", 2), ("20240305", "未知国家", None, 1), ("20240306", "未知国家", None, 1)
+    ]
+    assert rows(warehouse.top_pages_per_province(spark, no_log, **day)) == []
+    assert warehouse.day_table_preview(spark, no_log, n=2, **day).count() == 2
+    assert warehouse.day_table_preview(spark, no_log, root=root).count() == 1  # the latest day with visits
+    assert len(warehouse.day_table_tsv_export(spark, no_log, **day).collect()) == 3
+
+
 def test_upsert_in_any_order_equals_backfill(spark, folder):
     lines, ranges = _lines(spark), _ranges(spark)
     warehouse.backfill_days(spark, lines, ranges, f"{folder}/all")
