@@ -46,6 +46,11 @@ def local_minute_text(ts: Column, tz: str = LOCAL_OFFSET) -> Column:
     return F.concat(_date_text(day), _digits(hour, 2), _digits(minute, 2))
 
 
+def local_second_text(ts: Column, tz: str = LOCAL_OFFSET) -> Column:
+    """``yyyyMMddHHmmss`` of instant ``ts`` at offset ``tz``; null for null."""
+    return F.concat(local_minute_text(ts, tz), _digits(F.pmod(F.unix_seconds(ts), F.lit(60)), 2))
+
+
 def local_day_text(ts: Column, tz: str = LOCAL_OFFSET) -> Column:
     """``yyyyMMdd`` of instant ``ts`` at offset ``tz``; null for null."""
     day, _ = _local_parts(ts, tz)

@@ -275,6 +275,35 @@ def approx_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response times per page path: hits, mean, median, 95th percentile, maximum.
+
+    Equal times of a path are counted together first. A busy path thus has one
+    row for each different time, over which its exact percentiles are found.
+    """
+    lines = table(spark, data_dir, "access_lines").withColumn("_last", F.substring_index("value", " ", -1))
+    timed = parse_access_log(lines).select(
+        F.substring_index("url", "?", 1).alias("path"),
+        F.when(F.col("_last").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("_last").cast("double")).alias("seconds"),
+    )
+    usable = F.col("path").isNotNull() & F.col("seconds").isNotNull()
+    # Filtered after grouping, so that the parsing is not repeated in a filter.
+    counts = timed.groupBy("path", "seconds").agg(F.count_if(usable).alias("n")).where("n > 0")
+    up_to = F.sum("n").over(Window.partitionBy("path").orderBy("seconds"))
+    ranked = counts.select("*", up_to.alias("up_to"), F.sum("n").over(Window.partitionBy("path")).alias("hits"))
+
+    def percentile(p: int):
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("hits") * p, F.col("seconds")))
+
+    return ranked.groupBy("path").agg(
+        F.sum("n").cast("bigint").alias("hits"),
+        (F.sum(F.col("seconds") * F.col("n")) / F.sum("n")).alias("avg_seconds"),
+        percentile(50).alias("p50_seconds"),
+        percentile(95).alias("p95_seconds"),
+        F.max("seconds").alias("max_seconds"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ACCESS_LOG_ENRICH_SQL = f"""
@@ -414,3 +443,18 @@ SELECT file_day, substr(format_time, 1, 10) AS hour, CAST(status // 100 AS VARCH
        count(*) AS hits
 FROM access_hits GROUP BY ALL
 """
+
+PAGE_LATENCY_REPORT_SQL = f"""
+WITH {ACCESS_HITS_CTE}, lines AS (
+  SELECT string_split(g.request, ' ')[2] AS url, g.g16 AS took FROM access_parsed
+), timed AS (
+  SELECT string_split(url, '?')[1] AS path, took::DOUBLE AS seconds
+  FROM lines WHERE url IS NOT NULL AND regexp_full_match(took, '[0-9]+([.][0-9]+)?')
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY seconds) AS k, count(*) OVER (PARTITION BY path) AS hits FROM timed
+)
+SELECT path, count(*) AS hits, avg(seconds) AS avg_seconds,
+       max(seconds) FILTER (WHERE k = (50 * hits + 99) // 100) AS p50_seconds,
+       max(seconds) FILTER (WHERE k = (95 * hits + 99) // 100) AS p95_seconds, max(seconds) AS max_seconds
+FROM ranked GROUP BY path
+"""

@@ -18,7 +18,7 @@ from logwright.operators.orders import (
     republish,
     valid_orders,
 )
-from logwright.operators.topk import top_k
+from logwright.operators.topk import top_k, top_k_per_group
 from logwright.plans.common import share, table
 from logwright.plans.sql_common import ORDERS_CTE
 from logwright.sources.kv import publish_counters
@@ -115,6 +115,42 @@ def order_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(out)
 
 
+def course_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course, how many users with an unpaid checkout paid later that day.
+
+    An attempt is a user's day with an unpaid message of the course. Its first
+    unpaid and last paid time decide, so repeats and arrival order do not matter.
+    """
+    paid = F.col("paid")
+    attempts = valid_orders(table(spark, data_dir, "checkout_messages")).groupBy("courseid", "userid", "day").agg(
+        F.min(F.when(~paid, F.col("time"))).alias("unpaid"), F.max(F.when(paid, F.col("time"))).alias("paid")
+    )
+    known = attempts.where(F.col("courseid").isNotNull() & F.col("userid").isNotNull())
+    per_course = known.groupBy("courseid").agg(
+        F.count("unpaid").alias("attempts"), F.count_if(F.col("paid") > F.col("unpaid")).alias("conversions")
+    )
+    return per_course.withColumn("conversion_rate", F.when(F.col("attempts") > 0, share("conversions", "attempts")))
+
+
+def course_also_bought(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each course, the ``k`` other courses that most of its buyers bought.
+
+    A user counts once for a course, so even the busiest buyer has at most one
+    row per course of the catalogue. Each pair of courses is counted once and
+    then listed both ways.
+    """
+    buyers = _orders(spark, data_dir).where(F.col("paid") & F.col("courseid").isNotNull() & F.col("userid").isNotNull())
+    bought = buyers.select("userid", "courseid").distinct()
+    other = bought.select("userid", F.col("courseid").alias("other_courseid"))
+    pairs = bought.join(other, "userid").where("courseid < other_courseid")
+    common = pairs.groupBy("courseid", "other_courseid").agg(F.count(F.lit(1)).alias("common_buyers"))
+    both = common.unionByName(common.select(
+        F.col("other_courseid").alias("courseid"), F.col("courseid").alias("other_courseid"), "common_buyers"
+    ))
+    top = top_k_per_group(both, k, ["courseid"], [F.col("common_buyers").desc(), F.col("other_courseid").asc()])
+    return top.select("courseid", "rank", "other_courseid", "common_buyers")
+
+
 def approx_course_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct paying users per course."""
     buyers = _orders(spark, data_dir).where(F.col("paid") & F.col("userid").isNotNull())
@@ -208,6 +244,38 @@ SELECT '{COUNT_PREFIX}' || day AS key, paid_orders AS value FROM d
 UNION ALL SELECT '{FEE_PREFIX}' || day, paid_amount FROM d
 """
 
+_CHECKOUTS_CTE = ORDERS_CTE.replace("topic, kafka_partition, kafka_offset, kafka_ts, value", "value").replace(
+    "FROM order_messages", "FROM checkout_messages"
+)
+
+COURSE_CONVERSION_FUNNEL_SQL = f"""
+WITH {_CHECKOUTS_CTE}, kept AS (
+  SELECT * FROM valid_orders WHERE courseid IS NOT NULL AND userid IS NOT NULL
+), tried AS (
+  SELECT DISTINCT courseid, userid, day FROM kept WHERE NOT paid
+), converted AS (
+  SELECT DISTINCT u.courseid, u.userid, u.day FROM kept u JOIN kept p
+  ON u.courseid = p.courseid AND u.userid = p.userid AND u.day = p.day AND NOT u.paid AND p.paid AND p.time > u.time
+), counted AS (
+  SELECT courseid, (SELECT count(*) FROM tried t WHERE t.courseid = c.courseid) AS attempts,
+         (SELECT count(*) FROM converted v WHERE v.courseid = c.courseid) AS conversions
+  FROM (SELECT DISTINCT courseid FROM kept) c
+)
+SELECT *, CASE WHEN attempts > 0 THEN conversions::DOUBLE / attempts END AS conversion_rate FROM counted
+"""
+
+COURSE_ALSO_BOUGHT_SQL = f"""
+WITH {ORDERS_CTE}, bought AS (
+  SELECT DISTINCT userid, courseid FROM valid_orders WHERE paid AND userid IS NOT NULL AND courseid IS NOT NULL
+), common AS (
+  SELECT a.courseid, b.courseid AS other_courseid, count(*) AS common_buyers
+  FROM bought a JOIN bought b ON a.userid = b.userid AND a.courseid <> b.courseid GROUP BY ALL
+)
+SELECT courseid, CAST(row_number() OVER (PARTITION BY courseid ORDER BY common_buyers DESC, other_courseid) AS INTEGER) AS rank,
+       other_courseid, common_buyers
+FROM common QUALIFY rank <= 10
+"""
+
 ORDER_MESSAGE_PUBLISH_SQL = f"""
 WITH {ORDERS_CTE}
 SELECT '{{' || concat_ws(',',
@@ -219,3 +287,9 @@ SELECT '{{' || concat_ws(',',
     CASE WHEN orderid IS NOT NULL THEN '"orderid":' || to_json(orderid) END) || '}}' AS value
 FROM valid_orders
 """
+
+ORDER_COUNTER_STORE_SQL = f"""
+WITH {ORDERS_CTE}
+SELECT 'Count-' || day AS key, count(*) FILTER (WHERE paid) AS value FROM valid_orders GROUP BY day
+UNION ALL SELECT 'Fee-' || day, CAST(sum(amount) AS BIGINT) FROM valid_orders GROUP BY day
+"""

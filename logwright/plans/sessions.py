@@ -10,16 +10,17 @@ sessions are then formed by Spark's ``session_window``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwright.functions import on_columns
-from logwright.functions.times import log_time_instant
+from logwright.functions.times import local_second_text, log_time_instant
 from logwright.operators.access_log import parse_access_log
 from logwright.plans.common import table
 from logwright.plans.sql_common import ACCESS_HITS_CTE
 
 SESSION_GAP = "30 minutes"
+CLIENT = ["file_day", "ip", "ua"]
 
 
 def sessions(parsed: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
@@ -49,6 +50,40 @@ def session_summary(found: DataFrame) -> DataFrame:
     )
 
 
+def session_pages(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """One row per session with its hits, distinct pages and duration.
+
+    Session starts are found over the seconds at which a client was active, at
+    most 86,400 a day. Its hits then meet their start by client and second, so
+    a crawler's hits are never gathered in one task.
+    """
+    timed = parsed.select(*CLIENT, "url", on_columns(log_time_instant, "time").alias("at"))
+    hits = timed.groupBy(*CLIENT, "at", "url").agg(F.count("at").alias("n")).where("n > 0")
+    by_client = Window.partitionBy(*CLIENT).orderBy("at")
+    silence = F.unix_seconds("at") - F.unix_seconds(F.lag("at").over(by_client))
+    active = hits.select(*CLIENT, "at").distinct().withColumn("silence", silence)
+    begins = F.when(F.col("silence").isNull() | (F.col("silence") > gap_seconds), F.col("at"))
+    starts = active.select(*[F.col(c).alias(f"_{c}") for c in [*CLIENT, "at"]], F.last(begins, ignorenulls=True).over(by_client).alias("start"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*CLIENT, "at"]]
+    pages = hits.join(starts, same).groupBy(*CLIENT, "start", "url").agg(F.sum("n").alias("n"), F.max("at").alias("end"))
+    found = pages.groupBy(*CLIENT, "start").agg(
+        F.max("end").alias("end"), F.sum("n").cast("bigint").alias("hits"), F.count("url").alias("pages")
+    )
+    return found.select(
+        *CLIENT,
+        local_second_text(F.col("start")).alias("session_start"),
+        local_second_text(F.col("end")).alias("session_end"),
+        "hits",
+        "pages",
+        (F.unix_seconds("end") - F.unix_seconds("start")).alias("duration_seconds"),
+    )
+
+
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's sessions per log day, with hits, pages and duration."""
+    return session_pages(parse_access_log(table(spark, data_dir, "access_lines")))
+
+
 def daily_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per log day of the access log, with their size and length."""
     return session_summary(sessions(parse_access_log(table(spark, data_dir, "access_lines"))))
@@ -76,3 +111,20 @@ SELECT file_day, count(*) AS sessions, CAST(sum(hits) AS BIGINT) AS session_hits
        avg(epoch(e) - epoch(s))::DOUBLE AS avg_session_seconds
 FROM found GROUP BY file_day
 """
+
+VISIT_SESSIONS_SQL = f"""
+WITH {ACCESS_HITS_CTE}, timed AS (
+  SELECT file_day, ip, ua, req[2] AS url,
+         epoch(try_strptime(substr(time_text, 2, length(time_text) - 2), '%d/%b/%Y:%H:%M:%S %z'))::BIGINT AS hit_at
+  FROM access_fields
+), marked AS (
+  SELECT *, CASE WHEN hit_at - lag(hit_at) OVER w <= 1800 THEN 0 ELSE 1 END AS begins
+  FROM timed WHERE hit_at IS NOT NULL WINDOW w AS (PARTITION BY file_day, ip, ua ORDER BY hit_at)
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY file_day, ip, ua ORDER BY hit_at RANGE UNBOUNDED PRECEDING) AS sid FROM marked
+)
+SELECT file_day, ip, ua, strftime(make_timestamp((min(hit_at) + 28800) * 1000000), '%Y%m%d%H%M%S') AS session_start,
+       strftime(make_timestamp((max(hit_at) + 28800) * 1000000), '%Y%m%d%H%M%S') AS session_end,
+       count(*) AS hits, count(DISTINCT url) AS pages, max(hit_at) - min(hit_at) AS duration_seconds
+FROM numbered GROUP BY file_day, ip, ua, sid
+"""

@@ -385,6 +385,21 @@ def top_browsers_report(spark: SparkSession, data_dir: str, day: str | None = No
     return top_browsers(read_day(spark, root, day, ["browser_name"]), k)
 
 
+def stored_day_report(spark: SparkSession, data_dir: str, root: str | None = None, day: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` top regions and top browsers of a day in the visit table at
+    ``root``, by default its latest. Only that day is read, never the raw log;
+    a day without stored visits is an error. Without ``root``, the latest day of
+    the data folder's log is loaded into a fresh table first."""
+    root, day = _loaded_day(spark, data_dir, day, root)
+    visits = read_day(spark, root, day, ["country", "province", "browser_name"])
+    if visits.isEmpty():
+        raise ValueError(f"the visit table {root} has no visits of day {day}")
+    none = F.lit(None).cast("string")
+    regions = top_regions(visits, k).withColumn("browser_name", none).withColumn("report", F.lit("region"))
+    browsers = top_browsers(visits, k).withColumns({"country": none, "province": none, "report": F.lit("browser")})
+    return regions.unionByName(browsers).select("report", "rank", "country", "province", "browser_name", "cnt")
+
+
 def top_browsers_sql(spark: SparkSession, data_dir: str, day: str | None = None, k: int = 10, root: str | None = None) -> DataFrame:
     """The browser report as a SQL query over the loaded day."""
     root, day = _loaded_day(spark, data_dir, day, root)
@@ -538,3 +553,8 @@ OS_SHARE_REPORT_SQL = f"""
 WITH {LATEST_DAY_VISITS_CTE}, c AS (SELECT os_name, count(*) AS cnt FROM all_visits GROUP BY ALL)
 SELECT os_name, cnt, cnt::DOUBLE / sum(cnt) OVER () AS share FROM c
 """
+
+STORED_DAY_REPORT_SQL = f"""
+SELECT 'region' AS report, rank, country, province, NULL::VARCHAR AS browser_name, cnt FROM ({TOP_REGIONS_REPORT_SQL})
+UNION ALL SELECT 'browser', rank, NULL, NULL, browser_name, cnt FROM ({TOP_BROWSERS_REPORT_SQL})
+"""

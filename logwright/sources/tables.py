@@ -15,6 +15,7 @@ TEXT_LINES_SCHEMA = "value string"
 ORDER_MESSAGES_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
 )
+CHECKOUT_MESSAGES_SCHEMA = "msg_id bigint, received_at timestamp, value string"
 IP_RANGES_SCHEMA = "begin_ip bigint, end_ip bigint, location string, area string"
 
 SCHEMAS = {
@@ -22,6 +23,7 @@ SCHEMAS = {
     "simple_lines": SIMPLE_LINES_SCHEMA,
     "text_lines": TEXT_LINES_SCHEMA,
     "order_messages": ORDER_MESSAGES_SCHEMA,
+    "checkout_messages": CHECKOUT_MESSAGES_SCHEMA,
     "ip_ranges": IP_RANGES_SCHEMA,
 }
 
