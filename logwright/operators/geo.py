@@ -45,32 +45,41 @@ def range_buckets(ranges: DataFrame, bits: int = config.RANGE_BUCKET_BITS) -> Da
     )
 
 
-def overlapping_pairs(ranges: DataFrame, bits: int = config.RANGE_BUCKET_BITS) -> DataFrame:
+def _aligned_blocks(ranges: DataFrame) -> DataFrame:
+    """Ranges with the fewest aligned blocks of 2^level addresses that make
+    each of them up: one row per block, at most two per level."""
+    edges = F.expr(
+        "transform(sequence(0, 32), k -> struct(k as level,"
+        " shiftright(_low + shiftleft(1L, k) - 1, k) as first, shiftright(_high + 1, k) as behind))"
+    )
+    levels = ranges.select("*", F.inline(edges)).where("first < behind")
+    # An odd first block has no partner within the range, nor has the one before an odd end.
+    single = F.expr("filter(array(if(first % 2 = 1, first, null), if(behind % 2 = 1, behind - 1, null)), b -> b is not null)")
+    return levels.select(*ranges.columns, "level", F.explode(single).alias("block"))
+
+
+def overlapping_pairs(ranges: DataFrame) -> DataFrame:
     """Every unordered pair of distinct ranges sharing an address, once.
 
     For a pair ordered by (begin, end) the second range starts inside the
-    first, so the first is exploded over its buckets and the second is keyed
-    by the single bucket of its begin: an equi-join with a residual range
-    test, never a cross join.
+    first. The first is cut into aligned blocks, and the second is keyed by the
+    33 blocks that hold its begin, so an equi-join meets only pairs that do
+    overlap, however many ranges lie close together.
     """
     r = ranges.select("begin_ip", "end_ip").where(F.col("begin_ip") <= F.col("end_ip"))
-    a = r.select(
-        F.explode(
-            F.sequence(_bucket("begin_ip", bits), _bucket("end_ip", bits))
-        ).alias("bucket"),
-        F.col("begin_ip").alias("a_begin"),
-        F.col("end_ip").alias("a_end"),
-    )
+    a = _aligned_blocks(r.select(
+        F.col("begin_ip").alias("a_begin"), F.col("end_ip").alias("a_end"),
+        _bucket("begin_ip", 0).alias("_low"), _bucket("end_ip", 0).alias("_high"),
+    ))
     b = r.select(
-        _bucket("begin_ip", bits).alias("bucket"),
-        F.col("begin_ip").alias("b_begin"),
-        F.col("end_ip").alias("b_end"),
-    )
+        F.col("begin_ip").alias("b_begin"), F.col("end_ip").alias("b_end"), _bucket("begin_ip", 0).alias("_low"),
+        F.explode(F.sequence(F.lit(0), F.lit(32))).alias("level"),
+    ).withColumn("block", F.expr("shiftright(_low, level)")).drop("_low")
     first_after = (F.col("a_begin") < F.col("b_begin")) | (
         (F.col("a_begin") == F.col("b_begin")) & (F.col("a_end") < F.col("b_end"))
     )
     distinct_bounds = (
-        a.join(b, "bucket")
+        a.join(b, ["level", "block"])
         .where(
             (F.col("b_begin") >= F.col("a_begin"))
             & (F.col("b_begin") <= F.col("a_end"))
@@ -97,7 +106,7 @@ def overlapping_pairs(ranges: DataFrame, bits: int = config.RANGE_BUCKET_BITS) -
     return distinct_bounds.unionByName(same_bounds)
 
 
-def range_problems(ranges: DataFrame, bits: int = config.RANGE_BUCKET_BITS) -> DataFrame:
+def range_problems(ranges: DataFrame) -> DataFrame:
     """Problems that make a range table unfit for lookups.
 
     ``inverted`` (begin > end) and ``out_of_bounds`` (a bound outside the IPv4
@@ -114,7 +123,7 @@ def range_problems(ranges: DataFrame, bits: int = config.RANGE_BUCKET_BITS) -> D
         | (F.col("end_ip") < 0)
         | (F.col("end_ip") > MAX_IPV4)
     ).select(F.lit("out_of_bounds").alias("problem"), "begin_ip", null_long.alias("other_begin_ip"))
-    overlap = overlapping_pairs(ranges, bits).select(
+    overlap = overlapping_pairs(ranges).select(
         F.lit("overlap").alias("problem"),
         F.col("a_begin").alias("begin_ip"),
         F.col("b_begin").alias("other_begin_ip"),
@@ -163,7 +172,7 @@ def _checked_stats(ranges: DataFrame, bits: int) -> int:
     span = _bucket("end_ip", bits) - _bucket("begin_ip", bits) + 1
     spans = valid.select(F.lit("buckets").alias("what"), span.alias("n"))
     # Existence is enough: one pair fails the check, however many there are.
-    overlaps = overlapping_pairs(ranges, bits).limit(1).select(
+    overlaps = overlapping_pairs(ranges).limit(1).select(
         F.lit("overlaps").alias("what"), F.lit(1).cast("bigint").alias("n")
     )
     totals = {

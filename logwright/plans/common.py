@@ -9,7 +9,10 @@ from logwright.sources.tables import read_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    """Input table ``name``. The access log, whose lines are costly to parse, is
+    dealt out over ``spark.logwright.accessLogPartitions`` tasks if that is set."""
+    partitions = spark.conf.get("spark.logwright.accessLogPartitions", None) if name == "access_lines" else None
+    return read_table(spark, data_dir, name, int(partitions) if partitions else None)
 
 
 def latest_file_day(lines: DataFrame) -> str:

@@ -32,33 +32,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it has fewer splits.
-
-    A small input stored as one Parquet row group is read by a single task;
-    the per-line work downstream (regex parsing, lookups) would then run on
-    one core. Large inputs have far more splits than cores and are returned
-    unchanged, so no shuffle is added at scale. ``repartition(n)`` is not
-    coalesced again by adaptive execution.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-# Tables whose per-row work (regex parsing, time parsing, lookups) is heavy
-# enough that spreading a single-split scan over all cores pays for a shuffle.
-HEAVY_ROW_TABLES = {"access_lines"}
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread_small: bool | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read input table ``name`` from ``folder`` with its declared schema.
 
-    ``spread_small`` (default: for tables with heavy per-row work) spreads a
-    scan that has fewer splits than cores; see ``spread``.
+    ``partitions`` deals the rows out round-robin over so many tasks. That pays
+    for a small table in one Parquet row group, which a single task would
+    read and parse; a large table has enough splits and needs no shuffle.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    if spread_small is None:
-        spread_small = name in HEAVY_ROW_TABLES
-    return spread(df) if spread_small else df
+    return df.repartition(partitions) if partitions else df

@@ -201,3 +201,18 @@ def test_search_and_addresses(spark):
     assert geo.search_ip_ranges(df, "").count() == 3
     addresses = dict(rows(geo.range_addresses(df)))
     assert addresses == {0: "北京市海淀区", 256: "美国 北京联通", 512: "CZ88.NET"}
+
+
+def test_overlaps_equal_a_comparison_of_all_pairs(spark):
+    import random
+
+    rng = random.Random(5)
+    top = 4294967295
+    bounds = [(0, top), (0, 0), (top, top), (5, 5), (5, 5), (5, 4), (-3, 2), (top - 1, top + 9), (top + 3, top + 5)]
+    for _ in range(120):
+        begin = rng.choice([rng.randrange(300), rng.randrange(top), 2 ** rng.randrange(32)])
+        bounds.append((begin, min(top, begin + rng.choice([0, 1, 7, 64, 2 ** rng.randrange(31)]))))
+    valid = sorted(b for b in bounds if b[0] <= b[1])
+    want = sorted((*a, *b) for i, a in enumerate(valid) for b in valid[i + 1 :] if b[0] <= a[1])
+    got = geo.overlapping_pairs(spark.createDataFrame(bounds, "begin_ip bigint, end_ip bigint"))
+    assert sorted(map(tuple, got.collect())) == want
