@@ -17,6 +17,8 @@ from logwright.llm.quality import drop_low_quality
 from logwright.llm.queries import vocabulary_path
 from logwright.llm.workspace import Workspace
 
+NEAR = 80  # shared shingles per hundred of the union that make two documents near-duplicates
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of good quality, as learned from the quality labels."""
@@ -31,7 +33,7 @@ def identified_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +31,23 @@ from logwright.llm.words import find_words, mix, shingles, slices, text_buffer
 from logwright.llm.workspace import Workspace
 
 WORDS = 5  # words in a shingle
-PERCENT = 85  # least similarity of a link: shared shingles per hundred of the union
-BANDS, ROWS = 25, 5  # at the threshold a pair shares no band once in two million times
+PERCENT = 85  # least similarity of a link, unless another is given: shared shingles per hundred of the union
+ROWS = 5  # signature values in a band
+UNSEEN = 5e-7  # there are so many bands that a pair at the threshold shares none less probably than this
 BATCH = 25  # signature values compared at a time
 MISS = 1e-6  # a pair goes once its similarity reaches the threshold less probably than this
 BLOCK = 1024  # texts of a bucket in one block
 BLOCK_SHINGLES = 2_000_000  # shingles of a cluster in one block
 GROUP = ["bucket", "block_a", "block_b"]
 
-_SEEDS = np.random.default_rng(77).integers(0, 1 << 32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
-
 _FEATURES = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, signature binary"
 
 
+def band_count(percent: int = PERCENT) -> int:
+    """The bands with which a pair at the threshold shares one, but for ``UNSEEN``."""
+    return max(1, math.ceil(math.log(UNSEEN) / math.log1p(-((percent / 100) ** ROWS)))) if percent < 100 else 1
+
+
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     raw, offsets = text_buffer(batch.column("text"))
@@ -52,13 +57,15 @@ def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.unique(runs[s:e])
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bands = band_count(percent)
+    seeds = np.random.default_rng(77).integers(0, 1 << 32, (2, bands * ROWS), dtype=np.uint32) | np.uint32(1)
     for batch in batches:
         for part in slices(batch, "text"):
             sets = list(_sets(part))
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
-            signature = np.zeros((len(sets), BANDS * ROWS), np.uint32)
+            signature = np.zeros((len(sets), bands * ROWS), np.uint32)
             totals = np.zeros((2, len(sets)), np.uint64)
             if len(full):
                 joined = np.concatenate(sets)
@@ -66,10 +73,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 totals[0, full] = np.add.reduceat(mix(joined), start)
                 totals[1, full] = np.add.reduceat(mix(joined ^ np.uint64(0x5DEECE66D)), start)
                 short = (joined >> np.uint64(32)).astype(np.uint32)
-                for k in range(BANDS * ROWS):
-                    signature[full, k] = np.minimum.reduceat(short * _SEEDS[0, k] + _SEEDS[1, k], start)
-            keys = np.empty((len(sets), BANDS), np.uint64)
-            for k in range(BANDS):
+                for k in range(bands * ROWS):
+                    signature[full, k] = np.minimum.reduceat(short * seeds[0, k] + seeds[1, k], start)
+            keys = np.empty((len(sets), bands), np.uint64)
+            for k in range(bands):
                 key = np.full(len(sets), k, np.uint64)
                 for row in signature[:, k * ROWS : (k + 1) * ROWS].T:
                     key = mix(key * np.uint64(31) + row)
@@ -81,7 +88,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(sizes, pa.int64()),
                     pa.array(totals[0].view(np.int64)),
                     pa.array(totals[1].view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, keys.reshape(-1).view(np.int64)),
+                    pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * bands, keys.reshape(-1).view(np.int64)),
                     pa.array([row.tobytes() for row in bits], pa.binary()),
                 ],
                 names=["id", "n_shingles", "set_a", "set_b", "bands", "signature"],
@@ -106,7 +113,8 @@ def least_matches(percent: int = PERCENT, miss: float = MISS) -> list[tuple[int,
     """
     p = percent / 100 + (1 - percent / 100) / 256
     out = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    size = band_count(percent) * ROWS
+    for n in [*range(BATCH, size, BATCH), size]:
         tail, m = 0.0, -1
         while tail < miss:
             m += 1
@@ -168,9 +176,9 @@ def _signatures(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(table.num_rows, -1)
 
 
-def _bucket_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bucket_forests(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every bucket, pairs that join all its texts that candidates join."""
-    bounds = least_matches()
+    bounds = least_matches(percent)
     for table in _whole_groups(batches):
         begin = np.concatenate([_begins(table), [table.num_rows]])
         ids, signatures, size = table.column("id").to_numpy(), _signatures(table), np.diff(begin)
@@ -186,13 +194,13 @@ def _bucket_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _pairs(a, b)
 
 
-def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links_across(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every cluster, links between texts that no link has joined yet.
 
     Candidate pairs are confirmed on the full sets at once. A link joins the
     groups of its texts, and pairs within a group need no check.
     """
-    bounds = least_matches()
+    bounds = least_matches(percent)
     for table in _whole_groups(batches):
         begin = np.concatenate([_begins(table), [table.num_rows]])
         all_ids, all_groups, signatures = table.column("id").to_numpy(), table.column("grp").to_numpy(), _signatures(table)
@@ -212,7 +220,7 @@ def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 held[codes[start[i] : start[i + 1]]] = 1
                 shared = np.add.reduceat(held[codes[start[i + 1] :]], start[i + 1 : -1] - start[i + 1], dtype=np.int64)[other - i - 1]
                 held[codes[start[i] : start[i + 1]]] = 0
-                for j in other[100 * shared >= PERCENT * (sizes[i] + sizes[other] - shared)].tolist():
+                for j in other[100 * shared >= percent * (sizes[i] + sizes[other] - shared)].tolist():
                     if groups[j] != groups[i]:
                         a.append(ids[i])
                         b.append(ids[j])
@@ -226,14 +234,14 @@ def _begins(table: pa.Table) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for one, other in zip(batch.column("set_a"), batch.column("set_b")):
             x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
             both = np.sort(np.concatenate([x, y]))
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            keep.append(100 * shared >= PERCENT * (len(both) - shared))
+            keep.append(100 * shared >= percent * (len(both) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -250,7 +258,7 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     )
 
 
-def _first_pairs(nodes: DataFrame) -> DataFrame:
+def _first_pairs(nodes: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that join all texts which candidate pairs of any bucket
     join. Of buckets with the same members, one is compared."""
     bands = nodes.select("id", F.explode("bands").alias("bucket"))
@@ -258,10 +266,10 @@ def _first_pairs(nodes: DataFrame) -> DataFrame:
     kept = sizes.where("size > 1").groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")
     rows = _in_blocks(bands.join(kept.select("bucket", blocks), "bucket")).join(nodes.select("id", "signature"), "id")
-    return rows.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(_bucket_forests, "a bigint, b bigint").distinct()
+    return rows.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(partial(_bucket_forests, percent), "a bigint, b bigint").distinct()
 
 
-def _other_links(first: DataFrame, joined: DataFrame, nodes: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+def _other_links(first: DataFrame, joined: DataFrame, nodes: DataFrame, sets: DataFrame, work: Workspace, percent: int) -> DataFrame:
     """The links that are missing between groups of ``joined``. Every candidate
     pair lies within one cluster, a component of the ``first`` pairs."""
     clusters = connected_components(first, work).select(F.col("node").alias("id"), F.col("component").alias("bucket"))
@@ -274,20 +282,21 @@ def _other_links(first: DataFrame, joined: DataFrame, nodes: DataFrame, sets: Da
     several = rows.groupBy("bucket").agg(blocks, F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
     dealt = _in_blocks(rows.join(several.select("bucket", "blocks"), "bucket"))
     full = dealt.join(nodes.select("id", "signature"), "id").join(sets, "id").select(*GROUP, "id", "grp", "signature", "shingles")
-    return full.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(_links_across, "a bigint, b bigint")
+    return full.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(partial(_links_across, percent), "a bigint, b bigint")
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(_confirm, "a bigint, b bigint")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(partial(_confirm, percent), "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
     """The near-duplicate group of every document.
 
     Returns ``(doc_id, n_shingles, component_id, kept)``, one row for each row
-    of ``docs`` that has an id. Words are runs of characters other than ASCII
+    of ``docs`` that has an id. Two texts are linked if they share at least
+    ``percent`` of a hundred shingles of their union. Words are runs of characters other than ASCII
     white space, with A-Z in lower case. A text with fewer than five words is
     one shingle; a null or empty text has none and is linked with nothing. Rows
     that share an id count as one document. Other columns are not read, so
@@ -296,7 +305,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     work = Workspace(spark, "near-duplicates")
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    features = work.store(texts.mapInArrow(_features, _FEATURES))
+    features = work.store(texts.mapInArrow(partial(_features, percent), _FEATURES))
 
     same = ["set_a", "set_b", "n_shingles"]
     classes = features.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("node"))
@@ -309,12 +318,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .select("id", "bands", "signature", *same).dropDuplicates(["id", *same])
     )
 
-    first = work.store(_first_pairs(nodes))
+    first = work.store(_first_pairs(nodes, percent))
     wanted = first.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = work.store(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, "id bigint, shingles binary"))
-    links = work.store(_links(first, sets))
+    links = work.store(_links(first, sets, percent))
     joined = work.store(connected_components(links, work))
-    more = work.store(_other_links(first, joined, nodes, sets, work))
+    more = work.store(_other_links(first, joined, nodes, sets, work, percent))
     several = members.groupBy("id").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last").select("id", "b")
     repeated = members.join(several, "id").select(F.col("node").alias("a"), "b")
     groups = connected_components(links.unionByName(more).unionByName(repeated), work)
@@ -326,13 +335,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each near-duplicate group.
 
-    Rows without an id or without words stay. Of rows that share an id, one
-    stays.
+    Texts are linked from ``percent`` on, as in ``near_duplicates``. Rows without
+    an id or without words stay. Of rows that share an id, one stays.
     """
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicates(docs, percent=percent).where("kept").select("doc_id").distinct()
     one = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
     named = docs.join(kept, "doc_id", "left_semi").withColumn("_row", F.row_number().over(one)).where("_row = 1").drop("_row")
     return named.select(docs.columns).unionByName(docs.where("doc_id is null"))

@@ -15,7 +15,7 @@ from logwright.llm.chat import format_chats
 from logwright.llm.fingerprints import fingerprint
 from logwright.llm.language import identify_languages
 from logwright.llm.licenses import scan_licenses
-from logwright.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from logwright.llm.near_duplicates import ROWS, band_count, drop_near_duplicates, near_duplicates
 from logwright.llm.neighbors import nearest_vectors
 from logwright.llm.quality import score_quality
 from logwright.llm.toxicity import score_toxicity
@@ -48,15 +48,16 @@ def copies():
     return [(i * 3, t, None, 1.0) for i, t in enumerate(texts)]
 
 
-def test_near_duplicates_equal_brute_force(spark, copies):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(spark, copies, percent):
     sets = {i: shingles(t) for i, t, *_ in copies}
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    found = near_duplicates(spark.createDataFrame(copies, DOCS)).collect()
+    found = near_duplicates(spark.createDataFrame(copies, DOCS), percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
@@ -65,6 +66,19 @@ def test_dropping_near_duplicates_keeps_one_row_of_each_group(spark):
     assert sorted((r.doc_id or 0) for r in drop_near_duplicates(docs).collect()) == [0, 1, 3]
 
 
+def test_a_lower_threshold_drops_more_near_duplicates(spark):
+    base = words(random.Random(4), 104)  # 100 shingles; a changed word in the middle changes 5, two change 10
+    other = ["changed" if i in (30, 60) else w for i, w in enumerate(base)]  # shares 90 of 110
+    docs = spark.createDataFrame([(1, " ".join(base), "s", 0.0), (2, " ".join(other), "s", 0.0)], DOCS)
+    assert [r.doc_id for r in drop_near_duplicates(docs, 80).collect()] == [1]
+    assert drop_near_duplicates(docs).count() == 2
+
+
+def test_every_threshold_has_bands_enough():
+    for percent in (70, 80, 85, 95):
+        assert (1 - (percent / 100) ** ROWS) ** band_count(percent) <= 5e-7
+
+
 def test_pieces_equal_the_reference_encoder_and_decode_to_the_text():
     import pyarrow as pa
     from sentencepiece import SentencePieceProcessor
