@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 4  # words, a power of two
-WINDOW = 16  # neighbouring runs, a power of two
+GRAM = 2  # words, a power of two
+WINDOW = 4  # neighbouring runs, a power of two; small, so that short texts have several hashes too
 PLACE_BITS = 30  # of a chosen run hold its position, which no text exceeds; the others hold its hash
 _PLACES = (1 << PLACE_BITS) - 1
 

@@ -12,7 +12,7 @@ import pytest
 
 from logwright.llm import mixing, pieces
 from logwright.llm.chat import format_chats
-from logwright.llm.fingerprints import fingerprint
+from logwright.llm.fingerprints import compare_versions, fingerprint
 from logwright.llm.language import identify_languages
 from logwright.llm.licenses import scan_licenses
 from logwright.llm.near_duplicates import ROWS, band_count, drop_near_duplicates, near_duplicates
@@ -129,7 +129,7 @@ def test_snapshots_are_left_out(spark):
 
 def test_fingerprints_share_long_passages(spark):
     r = random.Random(9)
-    shared = " ".join(words(r, 19))  # as many words as a run and a window guarantee
+    shared = " ".join(words(r, 5))  # as many words as a run and a window guarantee
     texts = [f"{' '.join(words(r, 60))} {shared} {' '.join(words(r, 60))}" for _ in range(2)] + [None, "", "one two three"]
     prints = [row.fingerprint for row in fingerprint(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")).orderBy("doc_id").collect()]
     hashes = [{p.split(":")[1] for p in f.split()} for f in prints]
@@ -137,6 +137,14 @@ def test_fingerprints_share_long_passages(spark):
     assert prints[2] == prints[3] == "" and len(hashes[4]) == 1
 
 
+def test_short_texts_resemble_their_edited_versions(spark):
+    r = random.Random(12)
+    texts = [words(r, 9) for _ in range(40)]
+    rows = [(i, " ".join(t), " ".join(t[:6] + words(r, 3)), " ".join(words(r, 9))) for i, t in enumerate(texts)]
+    out = compare_versions(spark.createDataFrame(rows, "doc_id int, text string, edited string, next_text string")).collect()
+    assert all(row.near_edited > 0.1 for row in out) and np.mean([row.near_next for row in out]) < 0.01
+
+
 def test_license_notices_and_their_places(spark):
     text = "Été. This work is now licensed under the GNU General Public License, version 3. All rights reserved."
     out = scan_licenses(spark.createDataFrame([(1, text), (2, None), (3, "all is well here")], "doc_id int, text string")).orderBy("begin").collect()
