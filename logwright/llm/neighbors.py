@@ -82,15 +82,34 @@ class Tree:
         return found, near
 
 
+def _one_each(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row of each id, the one with the least vector."""
+    again = rows["id"].duplicated(keep=False).to_numpy()
+    if not again.any():
+        return rows
+    ids, vectors = rows["id"].to_numpy(), rows["vector"].to_numpy()
+    order = sorted(np.flatnonzero(again).tolist(), key=lambda i: (ids[i], *vectors[i]))
+    return rows.iloc[np.concatenate([np.flatnonzero(~again), order])].drop_duplicates("id")
+
+
 def _search_shard(k: int, relax: float) -> Callable:
     def search(key, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if queries.empty or rows.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        tree = Tree(rows["id"].to_numpy(), np.stack(rows["vector"]).astype(float))
-        ids = queries["id"].to_numpy()
-        found, near = tree.search(ids, np.stack(queries["vector"]).astype(float), k, relax)
-        hit = found >= 0
-        return pd.DataFrame({"query_id": np.repeat(ids, hit.sum(axis=1)), "vec_id": tree.ids[found[hit]], "score": near[hit]})
+            return out[0]
+        # All rows of an id are here, so those left over take no place among the nearest.
+        queries, rows = _one_each(queries), _one_each(rows)
+        lengths = rows["length"].to_numpy()
+        for length, asked in queries.groupby("length"):
+            same = rows[lengths == length]
+            if same.empty:
+                continue
+            tree = Tree(same["id"].to_numpy(), np.stack(same["vector"]).astype(float))
+            ids = asked["id"].to_numpy()
+            found, near = tree.search(ids, np.stack(asked["vector"]).astype(float), k, relax)
+            hit = found >= 0
+            out.append(pd.DataFrame({"query_id": np.repeat(ids, hit.sum(axis=1)), "vec_id": tree.ids[found[hit]], "score": near[hit]}))
+        return pd.concat(out[1:]) if len(out) > 1 else out[0]
 
     return search
 
@@ -113,10 +132,9 @@ def nearest_vectors(
     task searches one shard for one block; only the nearest few rows of every
     search are brought together. A query does not find rows with its own id.
     Vectors that cannot be compared take no part, nor do vectors of another
-    length than the query's. Of rows that share an id, one is found. An empty
-    table or no query gives an empty result.
+    length than the query's. Of rows that share an id, only the one with the
+    least vector counts. An empty table or no query gives an empty result.
     """
-    # Lengths are told apart by the key, so one task compares equal lengths.
     rows = usable_vectors(table, id_column, vector_column).withColumn("length", F.size("vector"))
     asked = usable_vectors(queries, id_column, vector_column).withColumn("length", F.size("vector"))
     size, cores = rows.count(), table.sparkSession.sparkContext.defaultParallelism
@@ -124,10 +142,10 @@ def nearest_vectors(
     blocks = max(1, math.ceil(asked.count() / QUERIES))
     part = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    key = ["length", "shard", "block"]
+    key = ["shard", "block"]
     rows = rows.withColumn("shard", part(shards, 1)).withColumn("block", every(blocks))
     asked = asked.withColumn("block", part(blocks, 2)).withColumn("shard", every(shards))
     found = asked.groupBy(*key).cogroup(rows.groupBy(*key)).applyInPandas(_search_shard(k, relax), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

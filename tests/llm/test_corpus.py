@@ -109,6 +109,13 @@ def test_exact_search_equals_brute_force(spark):
     assert not found
 
 
+def test_repeated_rows_take_one_place_among_the_nearest(spark):
+    table = [(i, [float(i), 1.0]) for i in range(30)] + [(1, [1.0, 1.0])] * 20 + [(2, [9.0, 9.0]), (3, [3.0])]
+    table = spark.createDataFrame(table, "vec_id bigint, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id = 0"), relax=1.0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 4, 5, 6, 7, 8, 9, 10, 11]  # the least vector of 3 has another length
+
+
 def test_mixture_meets_its_weights(spark):
     counts = [900.0, 90.0, 10.0]
     alpha = mixing.find_exponent(counts, 1000, repeats=2.0)
