@@ -1,77 +1,85 @@
 """License notices in documents, with how much of each is there and where.
 
-Notices are templates. The winnowed hashes of their word runs form an inverted
-index; every document run found in it proposes a template and a place. There
-the words of both are aligned in a narrow band, which allows for words that
-were changed, added or left out.
+Notices are templates. An inverted index holds some words of each, one more
+than a match may lack, so every match has one of them. A document word found in
+the index proposes a template and a place. If enough of the template's words
+are near, the words of both are aligned there in a narrow band, which allows
+for words that were changed, added or left out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logwright.llm.words import FOLD_ASCII, find_words, shingles, slices, text_buffer
+from logwright.llm.words import find_words, slices, text_buffer
 
-GRAM, WINDOW = 3, 4  # words of a run; neighbouring runs of which a template keeps one
 BAND = 6  # words by which an alignment may drift
 COVERAGE = 0.75  # least share of a template's words
 
 # Notices by which authors state the license of their work, in their usual words.
+# Words in braces tell a license from others, so a match has all of them.
 NOTICES = {
     "All rights reserved": "All rights reserved.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "Apache-2.0": "Licensed under the {Apache} License, Version {2.0}.",
+    "Apache-2.0 header": "Licensed under the {Apache} License, Version {2.0} (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "MIT": "Released under the MIT License.",
+    "CC-BY-4.0": "This work is licensed under a {Creative Commons Attribution 4.0} International License.",
+    "CC-BY-NC-4.0": "Licensed under {CC BY-NC 4.0}.",
+    "GPL-3.0": "This work is licensed under the {GNU General Public} License, version {3}.",
+    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public} License as published by the Free Software Foundation",
+    "MIT": "Released under the {MIT} License.",
     "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}.",
 }
 
 # Words are runs of letters and digits, so punctuation does not matter.
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _winnow(runs: np.ndarray) -> np.ndarray:
-    """Places of the lowest run of every window, the rightmost of equals."""
-    width = min(WINDOW, len(runs))
-    windows = np.lib.stride_tricks.sliding_window_view(runs[::-1], width)[::-1] if width else np.zeros((0, 1))
-    return np.unique(np.arange(len(windows)) + width - 1 - windows.argmin(axis=1))
-
-
 class NoticeIndex:
-    """Templates by the hashes of their chosen runs."""
+    """Templates by their indexed words, the longest ones, which are seldom common."""
 
     def __init__(self, notices: dict[str, str]):
         self.names = sorted(notices)
         raw, offsets = text_buffer(pa.array([notices[n] for n in self.names], pa.string()))
-        _, _, words, first = find_words(raw, offsets, _BETWEEN)
-        runs, start = shingles(words, first, GRAM)
+        begin, end, words, first = find_words(raw, offsets, _BETWEEN)
         self.words = [words[s:e] for s, e in zip(first, first[1:])]
-        rows = [(int(runs[s + i]), k, int(i)) for k, (s, e) in enumerate(zip(start, start[1:])) for i in _winnow(runs[s:e])]
+        inside = np.cumsum((raw == ord("{")).astype(int) - (raw == ord("}")))[begin] > 0
+        self.telling = [words[s:e][inside[s:e]] for s, e in zip(first, first[1:])]
+        rows = []
+        for k, (s, e) in enumerate(zip(first.tolist(), first[1:].tolist())):
+            lacking = (e - s) - math.ceil(COVERAGE * (e - s))
+            longest = np.argsort(begin[s:e] - end[s:e], kind="stable")[: lacking + 1]
+            rows += [(int(words[s + i]), k, i) for i in longest.tolist()]
         rows.sort()
         self.hashes = np.array([h for h, _, _ in rows], np.uint64)
         self.templates, self.places = (np.array([r[k] for r in rows], np.int64) for k in (1, 2))
 
-    def matches(self, words: np.ndarray, runs: np.ndarray) -> list[tuple[int, float, int, int]]:
-        """Template, coverage, and first and last word of every match in a text."""
-        low, high = np.searchsorted(self.hashes, runs), np.searchsorted(self.hashes, runs, "right")
-        places = {(int(self.templates[k]), int(at) - int(self.places[k])) for at in np.flatnonzero(high > low) for k in range(low[at], high[at])}
-        out, behind = [], {}
-        for template, shift in sorted(places):
-            if shift < behind.get(template, shift):
-                continue  # within the match before
-            covered, first, last = align(self.words[template], words, shift)
-            if covered >= COVERAGE:
-                out.append((template, covered, first, last))
-                behind[template] = last - BAND
+    def matches(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
+        """Template, coverage, and first and last word of every match in a text.
+        Of overlapping matches of one template the best stays."""
+        low, high = np.searchsorted(self.hashes, words), np.searchsorted(self.hashes, words, "right")
+        places: dict[int, set[int]] = {}
+        for at in np.flatnonzero(high > low).tolist():
+            for k in range(low[at], high[at]):
+                places.setdefault(int(self.templates[k]), set()).add(at - int(self.places[k]))
+        out = []
+        for template, proposed in sorted(places.items()):
+            notice, shifts = self.words[template], np.array(sorted(proposed))
+            held = np.concatenate([[0], np.cumsum(np.isin(words, notice))])
+            begin, end = (np.clip(x, 0, len(words)) for x in (shifts - BAND, shifts + len(notice) + BAND))
+            near = shifts[held[end] - held[begin] >= COVERAGE * len(notice)]
+            found = [m for m in (align(notice, words, s) for s in near.tolist()) if m[0] >= COVERAGE]
+            taken = np.zeros(len(words), bool)
+            for covered, first, last in sorted(found, key=lambda m: (-m[0], m[2] - m[1], m[1])):
+                if np.isin(self.telling[template], words[first : last + 1]).all() and not taken[first : last + 1].any():
+                    taken[first : last + 1] = True
+                    out.append((template, covered, first, last))
         return out
 
 
@@ -94,7 +102,9 @@ def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[float, i
     length = best.max()
     if not length:
         return 0.0, -1, -1
-    i, j = min(((i, j) for i, j in np.argwhere(best == length)), key=lambda c: (c[1], c[0]))
+    # Of the cells where a longest one ends, the nearest to the proposed place: a text may repeat a notice.
+    ends = np.argwhere((template[:, None] == part) & (best[1:, 1:] == length) & (best[:-1, :-1] == length - 1)) + 1
+    i, j = min(ends.tolist(), key=lambda c: (abs(c[1] - c[0] - shift + begin), c[1], c[0]))
     return float(length / len(template)), int(begin + opened[i, j]), int(begin + j - 1)
 
 
@@ -105,14 +115,13 @@ def _scan(model) -> Callable:
             for part in slices(batch, "text"):
                 raw, offsets = text_buffer(part.column("text"))
                 begin, end, words, first = find_words(raw, offsets, _BETWEEN)
-                runs, start = shingles(words, first, GRAM)
                 row, found = [], []
-                hit = np.isin(runs, index.hashes)
-                touched = np.unique(np.searchsorted(start, np.flatnonzero(hit), "right") - 1)
+                hit = np.isin(words, index.hashes)
+                touched = np.unique(np.searchsorted(first, np.flatnonzero(hit), "right") - 1)
                 for i in touched.tolist():
                     text = raw[offsets[i] : offsets[i + 1]]
                     chars = lambda at: int(np.count_nonzero((text[: at - offsets[i]] & 0xC0) != 0x80))
-                    for template, covered, a, b in index.matches(words[first[i] : first[i + 1]], runs[start[i] : start[i + 1]]):
+                    for template, covered, a, b in index.matches(words[first[i] : first[i + 1]]):
                         row.append(i)
                         found.append((index.names[template], covered, chars(begin[first[i] + a]), chars(end[first[i] + b])))
                 columns = list(zip(*found)) or [[], [], [], []]
@@ -130,7 +139,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col
     ``license``, ``coverage`` (the share of the notice's words that were found
     in order), and ``begin`` and ``end`` in characters.
 
-    ``notices`` maps names to texts of three words or more. A document has as
+    ``notices`` maps names to texts, in which braces mark words that must be there. A document has as
     many rows as notices, none if it has none, is null or empty. Repeated rows
     of ``docs`` are each scanned. Other columns are not read.
     """

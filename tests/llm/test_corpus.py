@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from logwright.llm import mixing, pieces
 from logwright.llm.chat import format_chats
 from logwright.llm.fingerprints import compare_versions, fingerprint
 from logwright.llm.language import identify_languages
-from logwright.llm.licenses import scan_licenses
+from logwright.llm.licenses import NOTICES, scan_licenses
 from logwright.llm.near_duplicates import ROWS, band_count, drop_near_duplicates, near_duplicates
 from logwright.llm.neighbors import nearest_vectors
 from logwright.llm.quality import score_quality
@@ -158,6 +159,31 @@ def test_license_notices_and_their_places(spark):
     assert [(r.doc_id, r.license, text[r.begin : r.end]) for r in out] == [(1, "GPL-3.0", text[5:78]), (1, "All rights reserved", "All rights reserved")]
 
 
+def test_changed_license_notices_are_found(spark):
+    r = random.Random(8)
+    texts = [("MIT", "Released under an MIT License")]
+    for name, notice in NOTICES.items():
+        for _ in range(10):  # made-up variants, each with as many other words as a match may have
+            changed = re.findall(r"[A-Za-z0-9]+", notice)
+            telling = re.findall(r"[A-Za-z0-9]+", " ".join(re.findall(r"{(.*?)}", notice)))
+            free = [i for i, w in enumerate(changed) if w not in telling]
+            for i in r.sample(free, min(len(free), len(changed) // 4)):
+                changed[i] = "other"
+            texts.append((name, " ".join(changed)))
+    out = scan_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id int, text string")).collect()
+    assert {(i, name) for i, (name, _) in enumerate(texts)} <= {(row.doc_id, row.license) for row in out}
+
+
+def test_other_licenses_are_not_taken_for_known_ones(spark):
+    texts = ["Released under the Sample License.", "This work is licensed under the GNU General Public License, version 9."]
+    assert scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).count() == 0
+
+
+def test_repeated_license_notices_have_their_own_places(spark):
+    out = scan_licenses(spark.createDataFrame([(1, "All rights reserved. " * 3)], "doc_id int, text string")).collect()
+    assert sorted((row.begin, row.end) for row in out) == [(0, 19), (21, 40), (42, 61)]
+
+
 def test_classifiers_on_held_out_rows(spark):
     r = random.Random(1)
     docs, good, toxic = [], [], []
