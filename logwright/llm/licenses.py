@@ -37,6 +37,36 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}.",
 }
 
+# Relatives are worded alike, so that the right one fits best.
+_GNU = {
+    "GPL-1.0": "General Public} License, version {1", "GPL-2.0": "General Public} License, version {2",
+    "LGPL-2.0": "Library General Public} License, version {2", "LGPL-2.1": "Lesser General Public} License, version {2.1",
+    "LGPL-3.0": "Lesser General Public} License, version {3", "AGPL-3.0": "Affero General Public} License, version {3",
+    "GFDL-1.2": "Free Documentation} License, version {1.2", "GFDL-1.3": "Free Documentation} License, version {1.3",
+}
+_OTHERS = {
+    "AFL-3.0": "{Academic Free} License, version {3.0}", "Apache-1.1": "{Apache} License, Version {1.1}", "Artistic-2.0": "{Artistic} License {2.0}",
+    "BSD-2-Clause": "{BSD 2-Clause} License", "BSD-3-Clause": "{BSD 3-Clause} License", "BSL-1.0": "{Boost} Software License, Version {1.0}",
+    "CDDL-1.0": "{Common Development and Distribution} License, version {1.0}", "EPL-1.0": "{Eclipse} Public License, version {1.0}",
+    "EPL-2.0": "{Eclipse} Public License, version {2.0}", "EUPL-1.2": "{European Union} Public Licence, version {1.2}", "ISC": "{ISC} License",
+    "MPL-1.1": "{Mozilla} Public License, version {1.1}", "MPL-2.0 named": "{Mozilla} Public License, version {2.0}", "Zlib": "{zlib} License",
+}
+_TERMS = {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial", "BY-ND": "-NoDerivatives", "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}
+_MORE = {name: f"This work is licensed under the {{GNU {title}}}." for name, title in _GNU.items()}
+_MORE |= {name: f"Licensed under the {title}." for name, title in _OTHERS.items()}
+for _short, _long in _TERMS.items():
+    for _version, _kind in (("4.0", "International"), ("3.0", "Unported")):
+        _MORE[f"CC-{_short}-{_version} named"] = f"This work is licensed under a {{Creative Commons Attribution{_long} {_version}}} {_kind} License."
+        _MORE[f"CC-{_short}-{_version}"] = f"Licensed under {{CC {_short} {_version}}}."
+_MORE["CC-BY-4.0 short"] = _MORE.pop("CC-BY-4.0")  # the full wording has the plain name
+del _MORE["CC-BY-4.0 named"]
+_MORE |= {
+    "CC0-1.0": "{CC0 1.0} Universal",
+    "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+}
+NOTICES = _MORE | NOTICES
+
 # Words are runs of letters and digits, so punctuation does not matter.
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -62,24 +92,30 @@ class NoticeIndex:
 
     def matches(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
         """Template, coverage, and first and last word of every match in a text.
-        Of overlapping matches of one template the best stays."""
+        Of overlapping matches the one stays that shares most words, less those
+        that only the template or only the text has."""
         low, high = np.searchsorted(self.hashes, words), np.searchsorted(self.hashes, words, "right")
         places: dict[int, set[int]] = {}
         for at in np.flatnonzero(high > low).tolist():
             for k in range(low[at], high[at]):
                 places.setdefault(int(self.templates[k]), set()).add(at - int(self.places[k]))
-        out = []
+        found = []
         for template, proposed in sorted(places.items()):
+            if not np.isin(self.telling[template], words).all():
+                continue
             notice, shifts = self.words[template], np.array(sorted(proposed))
             held = np.concatenate([[0], np.cumsum(np.isin(words, notice))])
             begin, end = (np.clip(x, 0, len(words)) for x in (shifts - BAND, shifts + len(notice) + BAND))
             near = shifts[held[end] - held[begin] >= COVERAGE * len(notice)]
-            found = [m for m in (align(notice, words, s) for s in near.tolist()) if m[0] >= COVERAGE]
-            taken = np.zeros(len(words), bool)
-            for covered, first, last in sorted(found, key=lambda m: (-m[0], m[2] - m[1], m[1])):
-                if np.isin(self.telling[template], words[first : last + 1]).all() and not taken[first : last + 1].any():
-                    taken[first : last + 1] = True
-                    out.append((template, covered, first, last))
+            for covered, first, last in (align(notice, words, s) for s in near.tolist()):
+                if covered >= COVERAGE and np.isin(self.telling[template], words[first : last + 1]).all():
+                    fit = 3 * round(covered * len(notice)) - len(notice) - (last + 1 - first)
+                    found.append((-fit, first, last, template, covered))
+        out, taken = [], np.zeros(len(words), bool)
+        for _, first, last, template, covered in sorted(found):
+            if not taken[first : last + 1].any():
+                taken[first : last + 1] = True
+                out.append((template, covered, first, last))
         return out
 
 

@@ -179,6 +179,18 @@ def test_other_licenses_are_not_taken_for_known_ones(spark):
     assert scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    texts = {
+        "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "ISC": "Released under the ISC License.",
+        "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    }
+    texts |= {name: re.sub("[{}]", "", notice) for name, notice in NOTICES.items()}
+    out = scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((row.doc_id, row.license) for row in out) == sorted((name, name) for name in texts)
+
+
 def test_repeated_license_notices_have_their_own_places(spark):
     out = scan_licenses(spark.createDataFrame([(1, "All rights reserved. " * 3)], "doc_id int, text string")).collect()
     assert sorted((row.begin, row.end) for row in out) == [(0, 19), (21, 40), (42, 61)]
