@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.llm.chat import format_chats
+from logwright.llm.exact_duplicates import exact_duplicates
+from logwright.llm.fill_in_middle import fill_in_middle, restored_text
 from logwright.llm.language import identify_languages
 from logwright.llm.licenses import scan_licenses
 from logwright.llm.mixing import mix_sources
@@ -91,3 +93,18 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in ``documents``."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equal texts in ``documents``; the newest row of each stays."""
+    return exact_duplicates(_table(spark, folder, "documents"), keep_largest=True)
+
+
+def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each of ``documents`` is rearranged for filling in its middle, with
+    digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle(_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
