@@ -23,6 +23,7 @@ ROUNDS = 5  # of expectation maximisation
 LONGEST = 16  # bytes of a piece; longer pieces are left out
 PART = 32  # bytes of a word summed over at once; longer words are cut
 LEAST = 1e-8  # probability of a piece that a language does not use
+SLICE = 512 << 10  # bytes of text whose words are summed over at once
 
 _LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -171,7 +172,7 @@ def _predict(model: tuple, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray
 def _identify(model) -> Callable:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", SLICE):
                 best, score = _predict(model.value, part)
                 known = part.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
                 lang = [model.value[1][i] if k else "und" for i, k in zip(best, known)]
@@ -186,7 +187,7 @@ def _identify(model) -> Callable:
 def _keep(model, least: float) -> Callable:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", SLICE):
                 yield part.filter(pa.array(_predict(model.value, part)[1] >= least))
 
     return keep

@@ -14,7 +14,7 @@ begin if that holds for the two.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from logwright.llm.words import KEEP_CASE, distinct_words, find_words, mix, read
 UNKNOWN = -1  # stands for a character that no piece has; it is written byte by byte
 _ONLY_SPACE = np.arange(256) == 0x20
 _TABLE = 1 << 21
+SLICE = 512 << 10  # bytes of text encoded at once
 
 
 class Vocabulary:
@@ -266,25 +267,32 @@ class Vocabulary:
         return pa.array([data[b:e].decode("utf-8", "replace") for b, e in zip(begin.tolist(), ends[1:].tolist())], pa.string())
 
 
-def _encode(model) -> Callable:
+def _encode(model, decode: bool) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", SLICE):
                 ids = model.value.encode(part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids, model.value.decode(ids)], names=[part.schema.names[0], "pieces", "decoded"])
+                kept = [c for c in part.schema.names if c != "text"]
+                made = {"pieces": ids, **({"decoded": model.value.decode(ids)} if decode else {})}
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *made.values()], names=[*kept, *made])
 
     return encode
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id") -> DataFrame:
-    """The piece ids of every whole text of ``docs``: its id, ``pieces``,
-    ``n_pieces``, and ``decoded``, the text that the ids give back.
+def encode_documents(
+    docs: DataFrame, vocabulary: str, id_column: str = "doc_id", carry: Sequence[str] = (), decode: bool = True
+) -> DataFrame:
+    """The piece ids of every whole text of ``docs``: its id, the columns to
+    ``carry`` along, ``n_pieces``, ``pieces``, and, unless ``decode`` is false,
+    ``decoded``, the text that the ids give back.
 
     ``vocabulary`` is the path of a merge-based SentencePiece model. There is
     one row for each row of ``docs``, repeated or not. Null and empty texts have
     no pieces and decode to an empty text. Other columns are not read.
     """
     model = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
-    kind = docs.schema[id_column].dataType.simpleString()
-    rows = docs.select(id_column, "text").mapInArrow(_encode(model), f"`{id_column}` {kind}, pieces array<int>, decoded string")
-    return rows.select(id_column, F.size("pieces").alias("n_pieces"), "pieces", "decoded")
+    kept = [id_column, *carry]
+    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
+    made = ["pieces array<int>", *(["decoded string"] if decode else [])]
+    rows = docs.select(*kept, "text").mapInArrow(_encode(model, decode), ", ".join(kinds + made))
+    return rows.select(*kept, F.size("pieces").alias("n_pieces"), *rows.columns[len(kept) :])
