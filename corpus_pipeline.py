@@ -37,13 +37,14 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as a balanced mixture of sources uses them."""
-    return mix_sources(docs).select(docs.columns)
+    """Documents as often as a balanced mixture of sources uses them, and where:
+    in the order of ``position`` all sources are spread evenly."""
+    return mix_sources(docs)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The SentencePiece ids of every document."""
-    return encode_documents(docs, vocabulary_path())
+    """The SentencePiece ids of every document, with its place in the mixture."""
+    return encode_documents(docs, vocabulary_path(), carry=["pass_number", "position"], decode=False)
 
 
 STAGES = [
