@@ -42,7 +42,8 @@ def _merged(largest: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         if not batch.num_rows:
             continue
         if held is not None:
-            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            columns = [pa.concat_arrays([held.column(c), batch.column(c)]) for c in held.schema.names]
+            batch = pa.RecordBatch.from_arrays(columns, names=held.schema.names)
         digest = text_buffer(batch.column("digest"))[0].reshape(-1, DIGEST_BYTES).view(np.uint64)
         run = batch.column("run").to_numpy()
         first = np.flatnonzero(np.concatenate([[True], (digest[1:] != digest[:-1]).any(axis=1) | (run[1:] != run[:-1])]))

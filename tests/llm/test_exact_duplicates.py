@@ -27,12 +27,15 @@ def test_groups_equal_plain_python(spark, largest, partitions):
         ids = [x for x in groups[text or ""] if x is not None]
         keep = (max if largest else min)(ids) if ids else None
         want.append((i, keep, len(groups[text or ""]), i is not None and i == keep, hashlib.sha256((text or "").encode()).hexdigest()))
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         found = exact_duplicates(spark.createDataFrame(rows, DOCS).repartition(9), keep_largest=largest).collect()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
 
 

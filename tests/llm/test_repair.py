@@ -55,7 +55,13 @@ def test_repairs_equal_a_full_search(spark):
             for _ in range(r.randint(1, 9))
         ]
     table = spark.createDataFrame([(c, 2 * i, *turn) for c, turns in chats.items() for i, turn in enumerate(turns)], TURNS)
-    found = {row.conv_id: row for row in repair_conversations(table).collect()}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"  # so small that batches cut conversations
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "7")
+        found = {row.conv_id: row for row in repair_conversations(table).collect()}
+    finally:
+        spark.conf.set(size, before)
     assert len(found) == len(chats)
     for conv, turns in chats.items():
         faults, cost, audit, text = brute_force(turns)
