@@ -71,3 +71,14 @@ def log_time_minute(bracketed: Column, tz: str = LOCAL_OFFSET) -> Column:
 def local_compact_time_instant(text: Column, offset: str = "+0800") -> Column:
     """Instant of ``yyyyMMddHHmmss`` local time at a fixed offset, or null."""
     return F.try_to_timestamp(F.concat(text, F.lit(offset)), F.lit("yyyyMMddHHmmssZ"))
+
+
+def calendar_date(day: Column) -> Column:
+    """The date of a ``yyyyMMdd`` text; null unless it is eight digits that name a real day."""
+    parts = F.concat_ws("-", day.substr(1, 4), day.substr(5, 2), day.substr(7, 2))
+    return F.when(day.rlike(r"^[0-9]{8}\z"), parts.try_cast("date"))
+
+
+def day_text(date: Column) -> Column:
+    """``yyyyMMdd`` of a date; null for null."""
+    return _date_text(date)

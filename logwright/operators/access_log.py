@@ -76,12 +76,15 @@ def _positions(df: DataFrame, value_col: str) -> DataFrame:
     return third.select("*", ua_start.alias("_ua_start"), loc('"', ua_start).alias("_ua_end"))
 
 
-def parse_access_log(lines: DataFrame, value_col: str = "value", keep_invalid: bool = False) -> DataFrame:
+def parse_access_log(
+    lines: DataFrame, value_col: str = "value", keep_invalid: bool = False, with_host: bool = False
+) -> DataFrame:
     """Readable lines with the parsed fields and every other input column
     (``file_day``...) kept; ``value`` itself is dropped.
 
     With ``keep_invalid`` every line is kept instead, with ``value``, an
     ``is_valid`` flag and null fields for lines the pattern does not match.
+    ``with_host`` adds the ``host`` that the request was sent to.
     """
     if keep_invalid:
         return _parse_all(lines, value_col)
@@ -100,6 +103,7 @@ def parse_access_log(lines: DataFrame, value_col: str = "value", keep_invalid: b
         cut(F.col("_request_end") + 6, F.col("_bytes_end")).alias("_bytes"),
         cut(F.col("_host_end") + 3, F.col("_referer_end")).alias("referer"),
         cut(F.col("_ua_start"), F.col("_ua_end")).alias("ua"),
+        *([cut(F.col("_bytes_end") + 2, F.col("_host_end")).alias("host")] if with_host else []),
         *keep,
     )
     return fields.select(
@@ -112,6 +116,7 @@ def parse_access_log(lines: DataFrame, value_col: str = "value", keep_invalid: b
         F.when(F.col("_bytes").rlike(INTEGER_TEXT), F.col("_bytes").try_cast("bigint")).alias("bytes_sent"),
         "referer",
         "ua",
+        *(["host"] if with_host else []),
         *keep,
     )
 

@@ -18,9 +18,10 @@ from logwright.operators.orders import (
     republish,
     valid_orders,
 )
+from logwright.operators.recommend import recommend_courses
 from logwright.operators.topk import top_k, top_k_per_group
 from logwright.plans.common import share, table
-from logwright.plans.sql_common import ORDERS_CTE
+from logwright.plans.sql_common import CHECKOUTS_CTE, ORDERS_CTE
 from logwright.sources.kv import publish_counters
 
 COUNT_PREFIX = "order_count-"
@@ -151,6 +152,13 @@ def course_also_bought(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return top.select("courseid", "rank", "other_courseid", "common_buyers")
 
 
+def course_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``k`` courses for each buyer to buy next, learned from what all buyers bought."""
+    buyers = valid_orders(table(spark, data_dir, "checkout_messages")).where(F.col("paid"))
+    bought = buyers.select("userid", "courseid").distinct().where("userid is not null and courseid is not null")
+    return recommend_courses(bought, k)
+
+
 def approx_course_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct paying users per course."""
     buyers = _orders(spark, data_dir).where(F.col("paid") & F.col("userid").isNotNull())
@@ -244,12 +252,8 @@ SELECT '{COUNT_PREFIX}' || day AS key, paid_orders AS value FROM d
 UNION ALL SELECT '{FEE_PREFIX}' || day, paid_amount FROM d
 """
 
-_CHECKOUTS_CTE = ORDERS_CTE.replace("topic, kafka_partition, kafka_offset, kafka_ts, value", "value").replace(
-    "FROM order_messages", "FROM checkout_messages"
-)
-
 COURSE_CONVERSION_FUNNEL_SQL = f"""
-WITH {_CHECKOUTS_CTE}, kept AS (
+WITH {CHECKOUTS_CTE}, kept AS (
   SELECT * FROM valid_orders WHERE courseid IS NOT NULL AND userid IS NOT NULL
 ), tried AS (
   SELECT DISTINCT courseid, userid, day FROM kept WHERE NOT paid

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from logwright.functions import on_columns
 from logwright.functions.times import local_second_text, log_time_instant
+from logwright.functions.useragent import ROBOT, browser_name
 from logwright.operators.access_log import parse_access_log
+from logwright.operators.paths import common_paths
 from logwright.plans.common import table
-from logwright.plans.sql_common import ACCESS_HITS_CTE
+from logwright.plans.sql_common import ACCESS_HITS_CTE, browser_sql
 
 SESSION_GAP = "30 minutes"
 CLIENT = ["file_day", "ip", "ua"]
@@ -50,8 +52,9 @@ def session_summary(found: DataFrame) -> DataFrame:
     )
 
 
-def session_pages(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """One row per session with its hits, distinct pages and duration.
+def session_hits(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Hits with the ``start`` of their session: client, ``start``, ``at``, ``url``
+    and the number ``n`` of such hits.
 
     Session starts are found over the seconds at which a client was active, at
     most 86,400 a day. Its hits then meet their start by client and second, so
@@ -65,7 +68,12 @@ def session_pages(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     begins = F.when(F.col("silence").isNull() | (F.col("silence") > gap_seconds), F.col("at"))
     starts = active.select(*[F.col(c).alias(f"_{c}") for c in [*CLIENT, "at"]], F.last(begins, ignorenulls=True).over(by_client).alias("start"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*CLIENT, "at"]]
-    pages = hits.join(starts, same).groupBy(*CLIENT, "start", "url").agg(F.sum("n").alias("n"), F.max("at").alias("end"))
+    return hits.join(starts, same).select(*CLIENT, "start", "at", "url", "n")
+
+
+def session_pages(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """One row per session with its hits, distinct pages and duration."""
+    pages = session_hits(parsed, gap_seconds).groupBy(*CLIENT, "start", "url").agg(F.sum("n").alias("n"), F.max("at").alias("end"))
     found = pages.groupBy(*CLIENT, "start").agg(
         F.max("end").alias("end"), F.sum("n").cast("bigint").alias("hits"), F.count("url").alias("pages")
     )
@@ -84,6 +92,14 @@ def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_pages(parse_access_log(table(spark, data_dir, "access_lines")))
 
 
+def common_page_paths(spark: SparkSession, data_dir: str, min_share: float = 0.0001) -> DataFrame:
+    """Sequences of pages that many human sessions share, to see how visitors
+    move through the site."""
+    parsed = parse_access_log(table(spark, data_dir, "access_lines"))
+    hits = session_hits(parsed).where(on_columns(browser_name, "ua") != ROBOT)
+    return common_paths(hits.withColumn("page", F.substring_index("url", "?", 1)), [*CLIENT, "start"], min_share)
+
+
 def daily_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per log day of the access log, with their size and length."""
     return session_summary(sessions(parse_access_log(table(spark, data_dir, "access_lines"))))
@@ -128,3 +144,25 @@ SELECT file_day, ip, ua, strftime(make_timestamp((min(hit_at) + 28800) * 1000000
        count(*) AS hits, count(DISTINCT url) AS pages, max(hit_at) - min(hit_at) AS duration_seconds
 FROM numbered GROUP BY file_day, ip, ua, sid
 """
+
+COMMON_PAGE_PATHS_SQL = f"""
+WITH RECURSIVE {ACCESS_HITS_CTE}, timed AS (
+  SELECT file_day, ip, ua, split_part(req[2], '?', 1) AS page,
+         epoch(try_strptime(substr(time_text, 2, length(time_text) - 2), '%d/%b/%Y:%H:%M:%S %z'))::BIGINT AS hit_at
+  FROM access_fields WHERE {browser_sql('ua')} <> 'Robot'
+), marked AS (
+  SELECT *, CASE WHEN hit_at - lag(hit_at) OVER w <= 1800 THEN 0 ELSE 1 END AS begins
+  FROM timed WHERE hit_at IS NOT NULL WINDOW w AS (PARTITION BY file_day, ip, ua ORDER BY hit_at)
+), numbered AS (
+  SELECT DISTINCT file_day, ip, ua, page, hit_at,
+         sum(begins) OVER (PARTITION BY file_day, ip, ua ORDER BY hit_at RANGE UNBOUNDED PRECEDING) AS sid FROM marked
+), walks AS (
+  SELECT file_day, ip, ua, sid, hit_at, page AS path, 1 AS length FROM numbered WHERE page IS NOT NULL
+  UNION
+  SELECT w.file_day, w.ip, w.ua, w.sid, n.hit_at, w.path || ' ' || n.page, w.length + 1
+  FROM walks w JOIN numbered n ON w.file_day = n.file_day AND w.ip = n.ip AND w.ua = n.ua AND w.sid = n.sid AND n.hit_at > w.hit_at
+  WHERE n.page IS NOT NULL
+)
+SELECT path, length, count(DISTINCT (file_day, ip, ua, sid)) AS sessions FROM walks WHERE length > 1 GROUP BY path, length
+HAVING sessions >= greatest(2, 0.0001 * (SELECT count(DISTINCT (file_day, ip, ua, sid)) FROM numbered))
+"""

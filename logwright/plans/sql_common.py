@@ -2,8 +2,9 @@
 
 These fragments restate, in plain DuckDB SQL over the input tables
 (``access_lines``, ``simple_lines``, ``text_lines``, ``order_messages``,
-``ip_ranges``), what the jobs compute. They are written from the rules, not
-from the Spark code, so a mistake in one does not cancel out in the other.
+``ip_ranges``), what the jobs compute. Word lists and text patterns are shared
+with the Spark code; all other logic is written from the rules, so that a
+mistake in one does not cancel out in the other.
 """
 
 from __future__ import annotations
@@ -261,3 +262,8 @@ order_all AS (
   FROM order_checked
 ),
 valid_orders AS (SELECT * FROM order_all WHERE is_valid)"""
+
+# The same for the messages of the checkout service.
+CHECKOUTS_CTE = ORDERS_CTE.replace("topic, kafka_partition, kafka_offset, kafka_ts, value", "msg_id, received_at, value").replace(
+    "FROM order_messages", "FROM checkout_messages"
+)

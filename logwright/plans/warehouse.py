@@ -36,6 +36,7 @@ from logwright.operators.visits import (
     with_row_key,
 )
 from logwright.plans.common import delete_own_folder, latest_file_day, path_exists, table
+from logwright.sources.cellfiles import read_cell_files, write_cell_files
 from logwright.sources.daytable import read_day, read_days, write_day, write_days, write_empty_days
 from logwright.sources.text import tsv_line
 from logwright.plans.sql_common import DAY_VISITS_CTE, LATEST_DAY_VISITS_CTE, page_id_sql
@@ -430,6 +431,18 @@ def day_table_to_cells(spark: SparkSession, data_dir: str, day: str | None = Non
     return _day_cells(spark, data_dir, day, family, root)
 
 
+def visit_bulk_load_files(spark: SparkSession, data_dir: str, files: int = 8, root: str | None = None) -> DataFrame:
+    """Every stored day as sorted cells, in at most ``files`` files that cover
+    separate ranges of row keys; of the visit table at ``root`` or of all days of
+    the log, which are loaded first."""
+    folder = run_folder(spark, "bulk_load")
+    if root is None:
+        multi_day_backfill(spark, data_dir, folder)
+        root = f"{folder}/table"
+    write_cell_files(read_days(spark, root), f"{folder}/cells", files)
+    return read_cell_files(spark, f"{folder}/cells").select("day", "file", "position", "rowkey", "family", "qualifier", "value")
+
+
 def cells_to_day_table(
     spark: SparkSession,
     data_dir: str,
