@@ -1,10 +1,14 @@
 """License notices in documents, with how much of each is there and where.
 
-Notices are templates. An inverted index holds some words of each, one more
-than a match may lack, so every match has one of them. A document word found in
-the index proposes a template and a place. If enough of the template's words
-are near, the words of both are aligned there in a narrow band, which allows
-for words that were changed, added or left out.
+Notices are templates. Their fingerprints are found by winnowing: of every few
+neighbouring runs of ``GRAM`` words the one with the lowest hash goes into an
+inverted index. A run of a document that is found there proposes a template and a
+place. If enough of the template's words are near, the words of both are aligned
+there in a band, which allows for words that were changed, added or left out.
+
+The words that a match may lack cut a template into runs, the longest of which
+has a known least length. Windows are as wide as this length allows, so one
+indexed run always stays whole.
 """
 
 from __future__ import annotations
@@ -16,9 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logwright.llm.words import find_words, slices, text_buffer
+from logwright.llm.license_texts import FULL_TEXTS
+from logwright.llm.words import find_words, shingles, slices, text_buffer
 
-BAND = 6  # words by which an alignment may drift
+GRAM = 2  # words of an indexed run
+BAND = 6  # words by which an alignment may drift at least
 COVERAGE = 0.75  # least share of a template's words
 
 # Notices by which authors state the license of their work, in their usual words.
@@ -65,36 +71,49 @@ _MORE |= {
     "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
-NOTICES = _MORE | NOTICES
+NOTICES = _MORE | NOTICES | FULL_TEXTS
 
 # Words are runs of letters and digits, so punctuation does not matter.
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
+def winnowed(runs: np.ndarray, window: int) -> np.ndarray:
+    """The places of the runs with the lowest hash of each ``window`` neighbours,
+    the rightmost of equals."""
+    window = min(window, len(runs))
+    lowest = np.lib.stride_tricks.sliding_window_view(runs, window)[:, ::-1].argmin(axis=1)
+    return np.unique(np.arange(len(lowest)) + window - 1 - lowest)
+
+
 class NoticeIndex:
-    """Templates by their indexed words, the longest ones, which are seldom common."""
+    """Templates by their winnowed runs."""
 
     def __init__(self, notices: dict[str, str]):
         self.names = sorted(notices)
         raw, offsets = text_buffer(pa.array([notices[n] for n in self.names], pa.string()))
-        begin, end, words, first = find_words(raw, offsets, _BETWEEN)
+        begin, _, words, first = find_words(raw, offsets, _BETWEEN)
+        if (np.diff(first) < GRAM).any():
+            raise ValueError(f"a notice needs {GRAM} words at least")
         self.words = [words[s:e] for s, e in zip(first, first[1:])]
         inside = np.cumsum((raw == ord("{")).astype(int) - (raw == ord("}")))[begin] > 0
         self.telling = [words[s:e][inside[s:e]] for s, e in zip(first, first[1:])]
-        rows = []
-        for k, (s, e) in enumerate(zip(first.tolist(), first[1:].tolist())):
-            lacking = (e - s) - math.ceil(COVERAGE * (e - s))
-            longest = np.argsort(begin[s:e] - end[s:e], kind="stable")[: lacking + 1]
-            rows += [(int(words[s + i]), k, i) for i in longest.tolist()]
+        runs, start = shingles(words, first, GRAM)
+        rows, self.bands = [], []
+        for k, notice in enumerate(self.words):
+            lacking = len(notice) - math.ceil(COVERAGE * len(notice))
+            whole = math.ceil((len(notice) - lacking) / (lacking + 1))  # words of the longest run that is left, at least
+            self.bands.append(max(BAND, lacking))
+            own = runs[start[k] : start[k + 1]]
+            rows += [(int(own[i]), k, i) for i in winnowed(own, whole - GRAM + 1).tolist()]
         rows.sort()
         self.hashes = np.array([h for h, _, _ in rows], np.uint64)
         self.templates, self.places = (np.array([r[k] for r in rows], np.int64) for k in (1, 2))
 
-    def matches(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
+    def matches(self, words: np.ndarray, runs: np.ndarray) -> list[tuple[int, float, int, int]]:
         """Template, coverage, and first and last word of every match in a text.
         Of overlapping matches the one stays that shares most words, less those
         that only the template or only the text has."""
-        low, high = np.searchsorted(self.hashes, words), np.searchsorted(self.hashes, words, "right")
+        low, high = np.searchsorted(self.hashes, runs), np.searchsorted(self.hashes, runs, "right")
         places: dict[int, set[int]] = {}
         for at in np.flatnonzero(high > low).tolist():
             for k in range(low[at], high[at]):
@@ -103,11 +122,11 @@ class NoticeIndex:
         for template, proposed in sorted(places.items()):
             if not np.isin(self.telling[template], words).all():
                 continue
-            notice, shifts = self.words[template], np.array(sorted(proposed))
+            notice, band, shifts = self.words[template], self.bands[template], np.array(sorted(proposed))
             held = np.concatenate([[0], np.cumsum(np.isin(words, notice))])
-            begin, end = (np.clip(x, 0, len(words)) for x in (shifts - BAND, shifts + len(notice) + BAND))
+            begin, end = (np.clip(x, 0, len(words)) for x in (shifts - band, shifts + len(notice) + band))
             near = shifts[held[end] - held[begin] >= COVERAGE * len(notice)]
-            for covered, first, last in (align(notice, words, s) for s in near.tolist()):
+            for covered, first, last in (align(notice, words, s, band) for s in near.tolist()):
                 if covered >= COVERAGE and np.isin(self.telling[template], words[first : last + 1]).all():
                     fit = 3 * round(covered * len(notice)) - len(notice) - (last + 1 - first)
                     found.append((-fit, first, last, template, covered))
@@ -119,29 +138,28 @@ class NoticeIndex:
         return out
 
 
-def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[float, int, int]:
+def align(template: np.ndarray, words: np.ndarray, shift: int, band: int = BAND) -> tuple[float, int, int]:
     """The share of ``template`` that a longest common subsequence with
-    ``words`` covers, within ``BAND`` words of ``shift``, and its ends."""
-    begin, end = max(0, shift - BAND), min(len(words), shift + len(template) + BAND)
-    part = words[begin:end]
-    # Cells hold the length and the place of the first matched word, later ones winning ties.
-    best = np.zeros((len(template) + 1, len(part) + 1), np.int64)
-    opened = np.full(best.shape, -1, np.int64)
-    for i in range(1, len(template) + 1):
-        middle = shift + i - begin
-        for j in range(max(1, middle - BAND), min(len(part), middle + BAND) + 1):
-            options = [(best[i - 1, j], opened[i - 1, j]), (best[i, j - 1], opened[i, j - 1])]
-            if template[i - 1] == part[j - 1]:
-                opening = opened[i - 1, j - 1] if best[i - 1, j - 1] else j - 1
-                options.append((best[i - 1, j - 1] + 1, opening))
-            best[i, j], opened[i, j] = max(options)
-    length = best.max()
+    ``words`` covers, within ``band`` words of ``shift``, and its ends."""
+    # Only the band is held: a row for each template word, a column for each drift. A cell is the
+    # length so far, above bit 40, and the place of the first matched word, later ones winning ties.
+    one, drift = 1 << 40, np.arange(-band, band + 1)
+    cells = np.zeros((len(template) + 1, len(drift) + 1), np.int64)
+    matched = np.zeros((len(template), len(drift)), np.int64)
+    for i, word in enumerate(template):
+        at = shift + i + drift
+        inside = (at >= 0) & (at < len(words))
+        same = inside & (words[np.where(inside, at, 0)] == word)
+        before = cells[i, :-1]
+        matched[i] = np.where(same, np.where(before >= one, before + one, one + at), 0)
+        cells[i + 1, :-1] = np.maximum.accumulate(np.maximum(cells[i, 1:], matched[i]))
+    length = int(cells.max()) // one
     if not length:
         return 0.0, -1, -1
     # Of the cells where a longest one ends, the nearest to the proposed place: a text may repeat a notice.
-    ends = np.argwhere((template[:, None] == part) & (best[1:, 1:] == length) & (best[:-1, :-1] == length - 1)) + 1
-    i, j = min(ends.tolist(), key=lambda c: (abs(c[1] - c[0] - shift + begin), c[1], c[0]))
-    return float(length / len(template)), int(begin + opened[i, j]), int(begin + j - 1)
+    ends = np.argwhere(matched // one == length)
+    i, j = min(ends.tolist(), key=lambda c: (abs(c[1] - band), c[0] + c[1], c[0]))
+    return length / len(template), int(cells[i + 1, j]) % one, shift + i + j - band
 
 
 def _scan(model) -> Callable:
@@ -151,13 +169,14 @@ def _scan(model) -> Callable:
             for part in slices(batch, "text"):
                 raw, offsets = text_buffer(part.column("text"))
                 begin, end, words, first = find_words(raw, offsets, _BETWEEN)
+                runs, start = shingles(words, first, GRAM)
                 row, found = [], []
-                hit = np.isin(words, index.hashes)
-                touched = np.unique(np.searchsorted(first, np.flatnonzero(hit), "right") - 1)
+                hit = np.flatnonzero(np.isin(runs, index.hashes))
+                touched = np.unique(np.searchsorted(start, hit, "right") - 1)
                 for i in touched.tolist():
                     text = raw[offsets[i] : offsets[i + 1]]
                     chars = lambda at: int(np.count_nonzero((text[: at - offsets[i]] & 0xC0) != 0x80))
-                    for template, covered, a, b in index.matches(words[first[i] : first[i + 1]]):
+                    for template, covered, a, b in index.matches(words[first[i] : first[i + 1]], runs[start[i] : start[i + 1]]):
                         row.append(i)
                         found.append((index.names[template], covered, chars(begin[first[i] + a]), chars(end[first[i] + b])))
                 columns = list(zip(*found)) or [[], [], [], []]
@@ -175,9 +194,10 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col
     ``license``, ``coverage`` (the share of the notice's words that were found
     in order), and ``begin`` and ``end`` in characters.
 
-    ``notices`` maps names to texts, in which braces mark words that must be there. A document has as
-    many rows as notices, none if it has none, is null or empty. Repeated rows
-    of ``docs`` are each scanned. Other columns are not read.
+    ``notices`` maps names to texts of two words or more, in which braces mark
+    words that must be there. A document has as many rows as notices, none if it
+    has none, is null or empty. Repeated rows of ``docs`` are each scanned. Other
+    columns are not read.
     """
     model = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices or NOTICES))
     kind = docs.schema[id_column].dataType.simpleString()

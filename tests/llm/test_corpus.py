@@ -15,7 +15,8 @@ from logwright.llm import mixing, pieces
 from logwright.llm.chat import format_chats
 from logwright.llm.fingerprints import compare_versions, fingerprint
 from logwright.llm.language import identify_languages
-from logwright.llm.licenses import NOTICES, scan_licenses
+from logwright.llm.license_texts import FULL_TEXTS
+from logwright.llm.licenses import NOTICES, align, scan_licenses
 from logwright.llm.near_duplicates import ROWS, band_count, drop_near_duplicates, near_duplicates
 from logwright.llm.neighbors import nearest_vectors
 from logwright.llm.quality import score_quality
@@ -191,6 +192,29 @@ def test_related_licenses_are_told_apart(spark):
     assert sorted((row.doc_id, row.license) for row in out) == sorted((name, name) for name in texts)
 
 
+def test_a_full_license_text_is_found_in_a_changed_form(spark):
+    text = FULL_TEXTS["MIT full"].replace("copyright notice", "notice").replace("AUTHORS OR COPYRIGHT HOLDERS", "SAMPLE COMPANY")
+    cut = " ".join(text.split()[:60] + text.split()[90:])  # thirty words are missing
+    docs = spark.createDataFrame([(1, f"Made up. {text} End."), (2, f"Made up. {cut} End.")], "doc_id int, text string")
+    for row in scan_licenses(docs).collect():
+        whole = (text, cut)[row.doc_id - 1]
+        assert (row.license, row.begin, row.end) == ("MIT full", 9, 8 + len(whole))
+        assert row.coverage > 0.75
+
+
+def test_alignments_equal_a_full_table():
+    r = np.random.default_rng(3)
+    for _ in range(200):
+        template, words = r.integers(0, 6, r.integers(2, 12)).astype(np.uint64), r.integers(0, 6, r.integers(2, 25)).astype(np.uint64)
+        table = np.zeros((len(template) + 1, len(words) + 1), int)
+        for i, j in np.ndindex(len(template), len(words)):
+            table[i + 1, j + 1] = table[i, j] + 1 if template[i] == words[j] else max(table[i, j + 1], table[i + 1, j])
+        covered, first, last = align(template, words, 0, band=40)  # wider than both
+        assert round(covered * len(template)) == table[-1, -1]
+        if table[-1, -1]:
+            assert words[first] in template and words[last] in template and first <= last
+
+
 def test_repeated_license_notices_have_their_own_places(spark):
     out = scan_licenses(spark.createDataFrame([(1, "All rights reserved. " * 3)], "doc_id int, text string")).collect()
     assert sorted((row.begin, row.end) for row in out) == [(0, 19), (21, 40), (42, 61)]
