@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from logwright.llm.words import KEEP_CASE, distinct_words, find_words, read_pieces, slices, text_buffer
 
-SAMPLE = 400  # labelled documents that each language is learned from, at most
+SAMPLE = 400  # different labelled texts that each language is learned from, at most
+SAMPLE_BYTES = 1 << 18  # of such a text, at most; longer ones teach nothing
 ROUNDS = 5  # of expectation maximisation
-LONGEST = 16  # bytes of a piece; longer pieces are left out
-PART = 32  # bytes of a word summed over at once; longer words are cut
+STEADY, SAFE, HIGH = 8, 32, 1e250  # sums are scaled up to HIGH every STEADY bytes; within SAFE bytes none is too small
 LEAST = 1e-8  # probability of a piece that a language does not use
 SLICE = 512 << 10  # bytes of text whose words are summed over at once
 
@@ -33,8 +33,8 @@ class Lattice:
     """Finds every occurrence of a vocabulary's pieces in a buffer of words."""
 
     def __init__(self, pieces: list[tuple[int, bytes, float, bool]]):
-        kept = [p for _, p, _, byte in pieces if not byte and len(p) <= LONGEST]
-        self.pieces = [bytes([b]) for b in range(256)] + sorted({p for p in kept if len(p) > 1})
+        self.pieces = [bytes([b]) for b in range(256)] + sorted({p for _, p, _, byte in pieces if not byte and len(p) > 1})
+        self.longest = max(map(len, self.pieces))
         whole = np.array([self._hash(p) for p in self.pieces], np.uint64)
         self.order = np.argsort(whole)
         self.hashes = whole[self.order]
@@ -50,14 +50,14 @@ class Lattice:
         return h
 
     def edges(self, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Begin node, end node and piece of every occurrence within a part.
-        Part ``k`` has a node before each byte ``i``, numbered ``i + k``, and
+        """Begin node, end node and piece of every occurrence within a word.
+        Word ``k`` has a node before each byte ``i``, numbered ``i + k``, and
         one after its last byte."""
-        part = np.repeat(np.arange(len(start) - 1), np.diff(start))
+        word = np.repeat(np.arange(len(start) - 1), np.diff(start))
         at, h = np.arange(len(text)), np.zeros(len(text), np.uint64)
-        room = start[1:][part] - at
+        room = start[1:][word] - at
         begins, sizes, found = [], [], []
-        for n in range(1, LONGEST + 1):
+        for n in range(1, self.longest + 1):
             h = (h + text[at + n - 1] + np.uint64(1)) * _BASE
             live = self.prefix[h >> np.uint64(42)]
             at, h = at[live], h[live]
@@ -69,63 +69,67 @@ class Lattice:
             more = room[at] > n
             at, h = at[more], h[more]
         begin = np.concatenate(begins)
-        begin += part[begin]
+        begin += word[begin]
         return begin, begin + np.concatenate(sizes), np.concatenate(found)
 
 
-def _parts(start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words cut into parts: where each part begins, and each word's first."""
-    size = np.diff(start)
-    count = np.maximum(1, -(-size // PART))
-    first = np.concatenate([[0], np.cumsum(count)])
-    step = np.arange(first[-1]) - np.repeat(first[:-1], count)
-    return np.append(np.repeat(start[:-1], count) + step * PART, start[-1]), first
-
-
 class _Sums:
     """Sums over all paths of the lattice of some words, in either direction."""
 
     def __init__(self, lattice: Lattice, text: np.ndarray, start: np.ndarray):
-        self.start, self.first = _parts(start)
-        self.begin, self.end, self.piece = lattice.edges(text, self.start)
-        count = len(self.start) - 1
-        self.entry = self.start[:-1] + np.arange(count)
-        self.exit = self.start[1:] + np.arange(count)
+        self.begin, self.end, self.piece = lattice.edges(text, start)
+        self.reach, count = np.arange(lattice.longest), len(start) - 1
+        self.entry, self.exit = start[:-1] + np.arange(count), start[1:] + np.arange(count)
         self.nodes = int(self.exit[-1]) + 1 if count else 0
-        self.depth = np.arange(self.nodes) - np.repeat(self.entry, self.exit - self.entry + 1)
+        self.word = np.repeat(np.arange(count), self.exit - self.entry + 1)
+        self.depth = np.arange(self.nodes) - self.entry[self.word]
+        self.long = np.flatnonzero(self.exit - self.entry > SAFE)
 
     def run(self, p: np.ndarray, back: bool = False) -> np.ndarray:
-        """Total probability of all ways from the entry (or to the exit) of a
-        part to each node, for each column of ``p``."""
+        """Log of the total probability of all ways from the entry (or to the
+        exit) of a word to each node, for each column of ``p``."""
         source, target = (self.end, self.begin) if back else (self.begin, self.end)
         order = np.lexsort((target, -self.depth[target] if back else self.depth[target]))
         source, target, piece = source[order], target[order], self.piece[order]
-        total = np.zeros((self.nodes, p.shape[1]))
+        total, scale = np.zeros((self.nodes, p.shape[1])), np.zeros((self.nodes, p.shape[1]))
         total[self.exit if back else self.entry] = 1
         depth = self.depth[target]
         cuts = np.flatnonzero(np.diff(depth, prepend=-1)) if len(depth) else []
         for s, e in zip(cuts, [*cuts[1:], len(depth)]):
             fresh = np.flatnonzero(np.diff(target[s:e], prepend=-1))
-            total[target[s:e][fresh]] = np.add.reduceat(total[source[s:e]] * p[piece[s:e]], fresh, axis=0)
-        return total
+            reached = target[s:e][fresh]
+            total[reached] = np.add.reduceat(total[source[s:e]] * p[piece[s:e]], fresh, axis=0)
+            if len(self.long):
+                scale[reached] = scale[source[s:e][fresh]]
+                if depth[s] % STEADY == 0:
+                    self._rescale(total, scale, int(depth[s]), back)
+        return np.log(np.maximum(total, 1e-300)) + scale
+
+    def _rescale(self, total: np.ndarray, scale: np.ndarray, depth: int, back: bool) -> None:
+        """Scale up the sums that later ones are made from, in words that go on."""
+        entry, exit = self.entry[self.long], self.exit[self.long]
+        on = exit - entry > depth
+        entry, exit = entry[on][:, None], exit[on][:, None]
+        near = np.clip(entry + depth + (self.reach if back else -self.reach), entry, exit)
+        top = total[near].max(axis=1, keepdims=True) / HIGH
+        total[near] /= top
+        scale[near] += np.log(top)
 
     def words(self, p: np.ndarray) -> np.ndarray:
         """Log probability of every word, for each column of ``p``."""
-        parts = np.log(np.maximum(self.run(p)[self.exit], 1e-300))
-        return np.add.reduceat(parts, self.first[:-1], axis=0) if len(parts) else parts
+        return self.run(p)[self.exit]
 
 
 def learn_pieces(lattice: Lattice, words: list[bytes], counts: np.ndarray) -> np.ndarray:
     """Piece probabilities under which the counted words are most likely."""
     text = np.frombuffer(b"".join(b" " + w for w in words), np.uint8)
     sums = _Sums(lattice, text, np.concatenate([[0], np.cumsum([len(w) + 1 for w in words])]))
-    weight = np.repeat(counts, np.diff(sums.first)).astype(float)
-    part = np.repeat(np.arange(len(weight)), np.diff(sums.start) + 1)
+    word = sums.word[sums.begin]
     p = np.full(len(lattice.pieces), 1 / len(lattice.pieces))
     for _ in range(ROUNDS):
         ahead, back = sums.run(p[:, None])[:, 0], sums.run(p[:, None], back=True)[:, 0]
-        share = (weight / np.maximum(ahead[sums.exit], 1e-300))[part[sums.begin]]
-        uses = np.bincount(sums.piece, ahead[sums.begin] * p[sums.piece] * back[sums.end] * share, len(p))
+        share = np.exp(ahead[sums.begin] + back[sums.end] - ahead[sums.exit][word]) * p[sums.piece]
+        uses = np.bincount(sums.piece, share * counts[word], len(p))
         p = np.maximum(uses / max(uses.sum(), 1), LEAST)
     return p
 
@@ -140,14 +144,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(lang)), pa.array(words, pa.binary())], names=["lang", "word"])
 
 
+def language_sample(labelled: DataFrame, sample: int) -> DataFrame:
+    """At most ``sample`` different texts of each language, ``text`` and ``lang``.
+
+    They are those with the lowest hashes. How low these are follows from the
+    number of texts, so that few are left when they are put in order."""
+    rows = labelled.where("lang is not null").select("text", "lang", F.xxhash64("text").alias("key")).where(F.octet_length("text") <= SAMPLE_BYTES)
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
+    low = -(2.0**63) + 2.0**64 * 2 * (sample + 10) / F.col("texts")
+    keys = rows.join(F.broadcast(sizes), "lang").where(F.col("key") <= low).groupBy("lang", "key").agg(F.min("text").alias("text"))
+    order = Window.partitionBy("lang").orderBy("key")
+    return keys.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).select("text", "lang")
+
+
 def train_languages(labelled: DataFrame, vocabulary: str, sample: int = SAMPLE) -> tuple[Lattice, list[str], np.ndarray]:
     """Piece probabilities of every language in ``labelled`` (``text``,
-    ``lang``), each from at most ``sample`` documents. Rows in which either is
-    null teach nothing."""
-    order = Window.partitionBy("lang").orderBy("key")
-    rows = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("key"))
-    keys = rows.select("lang", "key").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
-    chosen = rows.join(F.broadcast(keys.select("lang", "key")), ["lang", "key"], "left_semi").select("text", "lang")
+    ``lang``), each from at most ``sample`` different texts. Rows in which either
+    is null teach nothing."""
+    chosen = language_sample(labelled, sample)
     counted = chosen.mapInArrow(_word_counts, "lang string, word binary").groupBy("lang", "word").count().toPandas()
     lattice = Lattice(read_pieces(vocabulary))
     langs = sorted(counted["lang"].unique())
@@ -218,6 +232,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary: str, id
 
 
 def drop_unidentified(docs: DataFrame, labelled: DataFrame, vocabulary: str, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text has a letter and a language with a
-    probability of ``least`` or more."""
+    """The rows of ``docs`` whose text has a letter and one likeliest language,
+    with a probability of ``least`` or more among those learned. A text in a
+    language that was never learned stays if it resembles one of them more than
+    the others. Null and empty texts go; repeated rows stay or go alike."""
     return docs.where(_has_letter()).mapInArrow(_keep(_model(docs, labelled, vocabulary), least), docs.schema)

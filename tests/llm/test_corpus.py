@@ -4,9 +4,11 @@ All texts are made up for the tests."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -14,13 +16,14 @@ import pytest
 from logwright.llm import mixing, pieces
 from logwright.llm.chat import format_chats
 from logwright.llm.fingerprints import compare_versions, fingerprint
-from logwright.llm.language import identify_languages
+from logwright.llm.language import Lattice, _Sums, identify_languages, language_sample
 from logwright.llm.license_texts import FULL_TEXTS
 from logwright.llm.licenses import NOTICES, align, scan_licenses
 from logwright.llm.near_duplicates import ROWS, band_count, drop_near_duplicates, near_duplicates
 from logwright.llm.neighbors import nearest_vectors
 from logwright.llm.quality import score_quality
 from logwright.llm.toxicity import score_toxicity
+from logwright.llm.words import read_pieces
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 DOCS = "doc_id bigint, text string, source string, score double"
@@ -251,6 +254,31 @@ def test_languages_on_held_out_rows(spark):
     assert found[found["doc_id"] < 98].groupby(["doc_id", "lang_pred"]).size().eq(1).all()
 
 
+def test_long_words_are_summed_over_all_their_cuts():
+    lattice = Lattice(read_pieces(VOCABULARY))
+    r = np.random.default_rng(5)
+    p = r.random((len(lattice.pieces), 2)) ** 8
+    p[:, 1] = 1e-8  # as in a language that uses none of the pieces
+    number = {piece: k for k, piece in enumerate(lattice.pieces)}
+    longest = max(lattice.pieces, key=len)
+    for word in (b" internationalization" * 10, " Übermäßigkeit".encode() * 20, longest + b"x" * 40 + longest, "中文".encode() * 50, b" a"):
+        want = []
+        for column in p.T:
+            ways = [Fraction(1)]
+            for end in range(1, len(word) + 1):
+                pieces = (number.get(word[begin:end]) for begin in range(end))
+                ways.append(sum((ways[begin] * Fraction(column[k]) for begin, k in enumerate(pieces) if k is not None), Fraction(0)))
+            want.append(math.log(ways[-1].numerator) - math.log(ways[-1].denominator))
+        found = _Sums(lattice, np.frombuffer(b" the" + word, np.uint8), np.array([0, 4, 4 + len(word)])).words(p)
+        assert np.allclose(found[1], want, rtol=1e-9)
+
+
+def test_the_language_sample_takes_each_text_once(spark):
+    rows = [(f"text {i % 3000}", "xa") for i in range(9000)] + [("same", "xb")] * 500 + [(None, "xa"), ("x", None), ("y" * 300_000, "xb")]
+    found = language_sample(spark.createDataFrame(rows, "text string, lang string"), 100).collect()
+    assert len(set(found)) == len(found) and sorted(row.lang for row in found) == ["xa"] * 100 + ["xb"]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id bigint, label int")
