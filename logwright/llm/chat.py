@@ -69,7 +69,7 @@ def maximal_conversations(hashed: DataFrame) -> DataFrame:
     return kept.select("conv_id", F.col("place").alias("n_turns"))
 
 
-def format_chats(turns: DataFrame, template: str = TURN) -> DataFrame:
+def format_chats(turns: DataFrame, template: str = TURN, most_turns: int | None = PART) -> DataFrame:
     """Maximal conversations as training text: ``conv_id``, ``part`` (from 0),
     ``n_turns`` of the whole conversation, and ``text``.
 
@@ -79,8 +79,8 @@ def format_chats(turns: DataFrame, template: str = TURN) -> DataFrame:
     texts. Repeated rows count once, null roles and texts as empty, and rows
     without a conversation are left out. Markers like those of the template
     inside a text are broken up, so no text can pose as a turn. A conversation
-    is one row; one of more than ``PART`` turns has a row for each ``PART`` of
-    them.
+    is one row; one of more than ``most_turns`` turns has a row for each so many
+    of them. With None every conversation is one row, which one task then renders.
     """
     opening, middle, closing = template.replace("{role}", "\0").replace("{text}", "\0").split("\0")
     plain = lambda c: F.replace(F.col(c), F.lit("<|"), F.lit("< |"))
@@ -90,6 +90,7 @@ def format_chats(turns: DataFrame, template: str = TURN) -> DataFrame:
     kept = hashed.join(maximal_conversations(hashed), "conv_id").select("conv_id", "n_turns", "turn", *MARKS, "place")
     kept = work.store(kept).withColumnRenamed("turn", "number")
     rows = _marked(turns).join(kept, ["conv_id", *MARKS]).where(F.col("turn").eqNullSafe(F.col("number")))
-    grouped = rows.select("conv_id", "n_turns", "place", shown).groupBy("conv_id", "n_turns", F.floor((F.col("place") - 1) / PART).cast("int").alias("part"))
+    part = F.floor((F.col("place") - 1) / most_turns).cast("int") if most_turns else F.lit(0)
+    grouped = rows.select("conv_id", "n_turns", "place", part.alias("part"), shown).groupBy("conv_id", "n_turns", "part")
     ordered = F.array_sort(F.collect_set(F.struct("place", "shown")))
     return grouped.agg(F.array_join(F.transform(ordered, lambda x: x["shown"]), "").alias("text")).select("conv_id", "part", "n_turns", "text")

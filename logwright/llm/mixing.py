@@ -99,11 +99,13 @@ def mix_sources(
 
     # A place as a number from 0 to 1, and the same for the end of the last pass.
     part = lambda c: c / F.lit(2.0**64) + 0.5
-    used = docs.select(*columns, key.alias("_key"), (words > 0).alias("_full"))
-    used = used.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("from_source")) & F.col("_full"), "left")
-    last = F.when(F.xxhash64("_key", "passes") < F.col("end"), F.col("passes") + 1).otherwise(F.col("passes"))
-    times = F.when(F.col("_full"), last).otherwise(1)
-    numbered = used.withColumn("_times", times).where("_times > 0").withColumn("pass_number", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
+    # Rows travel as one column, so that their columns may have any name.
+    row = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row")
+    used = docs.select(row, F.col("source").alias("own_source"), key.alias("key"), (words > 0).alias("full"))
+    used = used.join(F.broadcast(plan), F.col("own_source").eqNullSafe(F.col("from_source")) & F.col("full"), "left")
+    last = F.when(F.xxhash64("key", "passes") < F.col("end"), F.col("passes") + 1).otherwise(F.col("passes"))
+    times = F.when(F.col("full"), last).otherwise(1)
+    numbered = used.withColumn("times", times).where("times > 0").withColumn("pass_number", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     length = F.coalesce(F.col("passes") + part(F.col("end")), F.lit(1.0))
-    place = F.col("pass_number") + part(F.xxhash64("_key", "pass_number"))
-    return numbered.select(*columns, "pass_number", (place / length).alias("position"))
+    place = F.col("pass_number") + part(F.xxhash64("key", "pass_number"))
+    return numbered.select("row.*", "pass_number", (place / length).alias("position"))

@@ -341,7 +341,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Texts are linked from ``percent`` on, as in ``near_duplicates``. Rows without
     an id or without words stay. Of rows that share an id, one stays.
     """
-    kept = near_duplicates(docs, percent=percent).where("kept").select("doc_id").distinct()
-    one = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    named = docs.join(kept, "doc_id", "left_semi").withColumn("_row", F.row_number().over(one)).where("_row = 1").drop("_row")
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    kept = near_duplicates(docs, percent=percent).where("kept").select(F.col("doc_id").alias("id")).distinct()
+    one = Window.partitionBy("id").orderBy(F.xxhash64("row.text"))
+    # Rows travel as one column, so that their columns may have any name.
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    first = rows.join(kept, "id", "left_semi").withColumn("number", F.row_number().over(one)).where("number = 1")
+    return first.select("row.*").unionByName(docs.where("doc_id is null"))

@@ -11,6 +11,7 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from logwright.llm import mixing, pieces
@@ -22,7 +23,7 @@ from logwright.llm.licenses import NOTICES, align, scan_licenses
 from logwright.llm.near_duplicates import ROWS, band_count, drop_near_duplicates, near_duplicates
 from logwright.llm.neighbors import nearest_vectors
 from logwright.llm.quality import score_quality
-from logwright.llm.toxicity import score_toxicity
+from logwright.llm.toxicity import Dictionaries, score_toxicity
 from logwright.llm.words import read_pieces
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -254,6 +255,38 @@ def test_languages_on_held_out_rows(spark):
     assert found[found["doc_id"] < 98].groupby(["doc_id", "lang_pred"]).size().eq(1).all()
 
 
+def test_windows_compress_as_they_do_one_by_one():
+    r = random.Random(7)
+    common = [w.encode() for w in words(r, 200)]
+    model = Dictionaries([b"grobnik"], [b"pleasant"], common)
+    texts = ["", "One two. Three!", None, " ".join(words(r, 21)) + " Grobnik", "grobnik pleasant " * 9]
+    want = []
+    for text in texts:
+        saved, found = [], re.findall(r"[^\s.,;:!?\"()\[\]*|]+", (text or "").lower())
+        for at in range(0, len(found), 8):
+            window = b" " + " ".join(found[at : at + 8]).encode() + b" " * 33
+            toxic, ordinary = (len(c.multi_compress_to_buffer([window])[0]) for c in model._compressors())
+            saved.append(min(max(ordinary - toxic, 0), 10))
+        want.append([sum(s >= least for s in saved) for least in range(11)])
+    assert model.saved(pa.array(texts)).tolist() == want
+
+
+def test_mixing_and_dropping_accept_any_column_name(spark):
+    rows = [(i, f"text number {i} of {i % 3} made up words", "ab"[i % 2], 1, 2, 3, 4, 5) for i in range(40)] * 2
+    columns = ["end", "passes", "from_source", "_key", "a.b"], ["_row", "id", "row", "number", "node"]
+    for names, run in zip(columns, (mixing.mix_sources, drop_near_duplicates)):
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, " + ", ".join(f"`{n}` int" for n in names))
+        out = run(docs)
+        assert out.columns[:8] == docs.columns
+        assert {tuple(row)[3:8] for row in out.collect()} == {(1, 2, 3, 4, 5)}
+
+
+def test_long_conversations_in_one_row_or_several(spark):
+    turns = spark.createDataFrame([(1, i, "user", f"made up {i}") for i in range(700)], "conv_id bigint, turn bigint, role string, text string")
+    several, one = format_chats(turns).orderBy("part").collect(), format_chats(turns, most_turns=None).collect()
+    assert len(several) == 2 and [row.text for row in one] == ["".join(row.text for row in several)]
+
+
 def test_long_words_are_summed_over_all_their_cuts():
     lattice = Lattice(read_pieces(VOCABULARY))
     r = np.random.default_rng(5)
