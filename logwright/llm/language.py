@@ -85,13 +85,14 @@ class _Sums:
         self.depth = np.arange(self.nodes) - self.entry[self.word]
         self.long = np.flatnonzero(self.exit - self.entry > SAFE)
 
-    def run(self, p: np.ndarray, back: bool = False) -> np.ndarray:
+    def run(self, p: np.ndarray, back: bool = False, at: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Log of the total probability of all ways from the entry (or to the
-        exit) of a word to each node, for each column of ``p``."""
+        exit) of a word to each node ``at``, for each column of ``p``."""
         source, target = (self.end, self.begin) if back else (self.begin, self.end)
         order = np.lexsort((target, -self.depth[target] if back else self.depth[target]))
         source, target, piece = source[order], target[order], self.piece[order]
-        total, scale = np.zeros((self.nodes, p.shape[1])), np.zeros((self.nodes, p.shape[1]))
+        total = np.zeros((self.nodes, p.shape[1]))
+        scale = np.zeros((self.nodes if len(self.long) else 1, p.shape[1]))
         total[self.exit if back else self.entry] = 1
         depth = self.depth[target]
         cuts = np.flatnonzero(np.diff(depth, prepend=-1)) if len(depth) else []
@@ -103,7 +104,7 @@ class _Sums:
                 scale[reached] = scale[source[s:e][fresh]]
                 if depth[s] % STEADY == 0:
                     self._rescale(total, scale, int(depth[s]), back)
-        return np.log(np.maximum(total, 1e-300)) + scale
+        return np.log(np.maximum(total[at], 1e-300)) + (scale[at] if len(self.long) else 0)
 
     def _rescale(self, total: np.ndarray, scale: np.ndarray, depth: int, back: bool) -> None:
         """Scale up the sums that later ones are made from, in words that go on."""
@@ -117,7 +118,7 @@ class _Sums:
 
     def words(self, p: np.ndarray) -> np.ndarray:
         """Log probability of every word, for each column of ``p``."""
-        return self.run(p)[self.exit]
+        return self.run(p, at=self.exit)
 
 
 def learn_pieces(lattice: Lattice, words: list[bytes], counts: np.ndarray) -> np.ndarray:

@@ -97,6 +97,7 @@ class NoticeIndex:
         self.words = [words[s:e] for s, e in zip(first, first[1:])]
         inside = np.cumsum((raw == ord("{")).astype(int) - (raw == ord("}")))[begin] > 0
         self.telling = [words[s:e][inside[s:e]] for s, e in zip(first, first[1:])]
+        self.all_telling = np.unique(words[inside])
         runs, start = shingles(words, first, GRAM)
         rows, self.bands = [], []
         for k, notice in enumerate(self.words):
@@ -118,9 +119,9 @@ class NoticeIndex:
         for at in np.flatnonzero(high > low).tolist():
             for k in range(low[at], high[at]):
                 places.setdefault(int(self.templates[k]), set()).add(at - int(self.places[k]))
-        found = []
+        found, told = [], set(words[np.isin(words, self.all_telling)].tolist())
         for template, proposed in sorted(places.items()):
-            if not np.isin(self.telling[template], words).all():
+            if not told.issuperset(self.telling[template].tolist()):
                 continue
             notice, band, shifts = self.words[template], self.bands[template], np.array(sorted(proposed))
             held = np.concatenate([[0], np.cumsum(np.isin(words, notice))])
