@@ -121,12 +121,15 @@ def merge_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return _pick_best(both, ["day"] + VISIT_KEY, []).select(*cols)
 
 
-def to_cells(visits: DataFrame, family: str = FAMILY, fields: Sequence[str] = FIELD_COLUMNS) -> DataFrame:
-    """One row per row key and non-null field: ``rowkey, family, qualifier, value``."""
-    as_text = visits.select("rowkey", *[F.col(c).cast("string").alias(c) for c in fields])
-    cells = as_text.unpivot("rowkey", list(fields), "qualifier", "value")
+def to_cells(
+    visits: DataFrame, family: str = FAMILY, fields: Sequence[str] = FIELD_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per row key and non-null field: ``rowkey, family, qualifier, value``,
+    after the columns ``keep`` of the visit."""
+    as_text = visits.select(*keep, "rowkey", *[F.col(c).cast("string").alias(c) for c in fields])
+    cells = as_text.unpivot([*keep, "rowkey"], list(fields), "qualifier", "value")
     return cells.where(F.col("value").isNotNull()).select(
-        "rowkey", F.lit(family).alias("family"), "qualifier", "value"
+        *keep, "rowkey", F.lit(family).alias("family"), "qualifier", "value"
     )
 
 

@@ -8,7 +8,7 @@ import random
 import pyarrow.parquet as pq
 
 from logwright.operators.visits import VISIT_TABLE_SCHEMA, to_cells
-from logwright.sources.cellfiles import read_cell_files, write_cell_files
+from logwright.sources.cellfiles import _sorted_cells, read_cell_files, write_cell_files
 from tests.conftest import rows
 
 
@@ -45,3 +45,11 @@ def test_files_are_sorted_separate_and_even(spark, folder):
     write_cell_files(again, folder, files=4)
     assert cells.where("day = '20240302'").count() == to_cells(visits.where("day = '20240302'")).count()
     assert rows(read_cell_files(spark, folder).where("day = '20240301'"), "rowkey", "qualifier") == rows(to_cells(again), "rowkey", "qualifier")
+
+
+def test_visits_move_as_rows_not_as_cells(spark):
+    visits = _visits(spark, {"20240301": 3})
+    starts = spark.createDataFrame([("20240301", ["20240301_"], 0)], "day string, starts array<string>, number int")
+    plan = _sorted_cells(visits, starts, 1, 4)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Expand", 1)
+    assert "Exchange" not in above and "Exchange" in below
