@@ -92,11 +92,19 @@ def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_pages(parse_access_log(table(spark, data_dir, "access_lines")))
 
 
+def human_hits(parsed: DataFrame) -> DataFrame:
+    """Parsed lines whose user agent is no robot's, with what sessions need."""
+    # A generator's output is computed once; a plain column would be copied, and
+    # the agent cut out of its line again, for every word that is looked for.
+    agents = parsed.select("file_day", "ip", "url", "time", F.inline(F.array(F.struct("ua"))))
+    return agents.where(on_columns(browser_name, "ua") != ROBOT)
+
+
 def common_page_paths(spark: SparkSession, data_dir: str, min_share: float = 0.0001) -> DataFrame:
     """Sequences of pages that many human sessions share, to see how visitors
     move through the site."""
     parsed = parse_access_log(table(spark, data_dir, "access_lines"))
-    hits = session_hits(parsed).where(on_columns(browser_name, "ua") != ROBOT)
+    hits = session_hits(human_hits(parsed))
     return common_paths(hits.withColumn("page", F.substring_index("url", "?", 1)), [*CLIENT, "start"], min_share)
 
 

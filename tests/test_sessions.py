@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from logwright.operators.access_log import parse_access_log
-from logwright.plans.sessions import session_summary, sessions
+from logwright.operators.paths import common_paths
+from logwright.plans.sessions import common_page_paths, session_summary, sessions
 from tests.conftest import rows
 from tests.test_warehouse import _line
 
@@ -21,3 +22,18 @@ def test_gap_splits_sessions(spark):
     summary = session_summary(sessions(parsed)).first()
     assert (summary.sessions, summary.session_hits, summary.single_hit_sessions) == (3, 6, 1)
     assert abs(summary.avg_session_seconds - (3599 + 0 + 0) / 3) < 1e-9
+
+
+def test_paths_cut_the_agent_out_of_a_line_once(spark, folder, monkeypatch):
+    lines = [(_line("1.2.3.4", f"05/Mar/2024:10:00:0{n}", f"/{n}", agent), "20240305") for n in (1, 2) for agent in ("A", "B", "a bot")]
+    spark.createDataFrame(lines, "value string, file_day string").write.parquet(f"{folder}/access_lines.parquet")
+    plans = []
+
+    def keep_plan(hits, *args):
+        plans.append(hits._jdf.queryExecution().optimizedPlan().toString())
+        return common_paths(hits, *args)
+
+    monkeypatch.setattr("logwright.plans.sessions.common_paths", keep_plan)
+    assert rows(common_page_paths(spark, folder)) == [("/1 /2", 2, 2)]
+    agent_tests = [line for line in plans[0].splitlines() if "spider" in line]
+    assert agent_tests and not any("locate(" in line or "substr" in line for line in agent_tests)
